@@ -1,0 +1,22 @@
+"""Join helpers that decide broadcasting from a measured size."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+# A side is broadcast only when it holds at most this many rows.
+BROADCAST_MAX_ROWS = 2_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Return ``broadcast(df)`` when ``df`` has at most ``max_rows`` rows, else ``df``.
+
+    The count runs once; pass a written (materialized) table so it is cheap. Beyond the
+    bound the join falls back to a shuffle join chosen by the optimizer.
+    """
+    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
+
+
+def left_join(left: DataFrame, right: DataFrame, on: list[str] | Column) -> DataFrame:
+    return left.join(right, on, "left")
