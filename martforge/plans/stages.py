@@ -21,12 +21,12 @@ from martforge.plans import warehouse as W
 class Stages:
     def __init__(self, sources: dict[str, DataFrame]):
         self.sources = dict(sources)
-        self._cache: dict[str, DataFrame] = {}
+        self._cache: dict[str, object] = {}
 
     def pin(self, name: str, df: DataFrame) -> None:
         self._cache[name] = df
 
-    def _get(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+    def _get(self, name: str, build: Callable[[], object]):
         if name not in self._cache:
             self._cache[name] = build()
         return self._cache[name]
@@ -92,27 +92,29 @@ class Stages:
     def conform_customers(self) -> DataFrame:
         return self._get("conform_customers", lambda: K.conformed_customers(self.clean_customers))
 
+    @property
     def _orders_split(self) -> tuple[DataFrame, DataFrame]:
-        if "conform_orders" not in self._cache or "_order_rejects" not in self._cache:
-            kept, rejected = K.conformed_orders(self.clean_orders, self.conform_customers)
-            self._cache.setdefault("conform_orders", kept)
-            self._cache.setdefault("_order_rejects", rejected)
-        return self._cache["conform_orders"], self._cache["_order_rejects"]
+        return self._get("_orders_split", lambda: K.conformed_orders(self.clean_orders, self.conform_customers))
 
     @property
     def conform_orders(self) -> DataFrame:
-        return self._orders_split()[0]
+        return self._get("conform_orders", lambda: self._orders_split[0])
+
+    @property
+    def _order_rejects(self) -> DataFrame:
+        return self._get("_order_rejects", lambda: self._orders_split[1])
 
+    @property
     def _payments_split(self) -> tuple[DataFrame, DataFrame]:
-        if "conform_payments" not in self._cache or "_payment_rejects" not in self._cache:
-            kept, rejected = K.conformed_payments(self.clean_payments, self.conform_orders)
-            self._cache.setdefault("conform_payments", kept)
-            self._cache.setdefault("_payment_rejects", rejected)
-        return self._cache["conform_payments"], self._cache["_payment_rejects"]
+        return self._get("_payments_split", lambda: K.conformed_payments(self.clean_payments, self.conform_orders))
 
     @property
     def conform_payments(self) -> DataFrame:
-        return self._payments_split()[0]
+        return self._get("conform_payments", lambda: self._payments_split[0])
+
+    @property
+    def _payment_rejects(self) -> DataFrame:
+        return self._get("_payment_rejects", lambda: self._payments_split[1])
 
     @property
     def conform_profiles(self) -> DataFrame:
@@ -126,7 +128,7 @@ class Stages:
     def rejected_orphans(self) -> DataFrame:
         return self._get(
             "rejected_orphans",
-            lambda: K.rejected_orphans(self._orders_split()[1], self._payments_split()[1]),
+            lambda: K.rejected_orphans(self._order_rejects, self._payment_rejects),
         )
 
     @property

@@ -87,12 +87,12 @@ class TableStore:
             out.close()
 
     # writes --------------------------------------------------------------------------
-    def write(
+    def stage(
         self,
         tables: dict[str, DataFrame],
         partition_by: dict[str, list[str]] | None = None,
     ) -> dict[str, str]:
-        """Write every table to a new snapshot, then publish them all in one commit."""
+        """Write every table to a new, unpublished snapshot folder; return the folders."""
         partition_by = partition_by or {}
         run_id = _new_run_id()
         written = {}
@@ -103,6 +103,19 @@ class TableStore:
                 writer = writer.partitionBy(*partition_by[name])
             writer.save(path)
             written[name] = path
+        return written
+
+    def commit(self, snapshots: dict[str, str]) -> None:
+        """Publish staged snapshots together: readers switch to all of them at once."""
+        self._publish(snapshots)
+
+    def write(
+        self,
+        tables: dict[str, DataFrame],
+        partition_by: dict[str, list[str]] | None = None,
+    ) -> dict[str, str]:
+        """Write every table to a new snapshot, then publish them all in one commit."""
+        written = self.stage(tables, partition_by)
         self._publish(written)
         return written
 
