@@ -14,14 +14,20 @@ ORDER_DATE_LAYOUTS = ("yyyy-MM-dd", "yyyy/MM/dd", "MM/dd/yyyy", "MM-dd-yyyy", "d
 PAYMENT_DATE_LAYOUTS = ("yyyy-MM-dd", "yyyy/MM/dd", "dd/MM/yyyy", "dd-MM-yyyy", "MM/dd/yyyy", "MM-dd-yyyy")
 
 
+def _shape(layout: str) -> str:
+    """Regular expression of the text a layout can parse (digits and separators only)."""
+    return "^" + layout.replace("yyyy", r"\d{4}").replace("MM", r"\d{2}").replace("dd", r"\d{2}") + "$"
+
+
 def parse_mixed_date(col: Column | str, layouts: Sequence[str] = ORDER_DATE_LAYOUTS) -> Column:
     """Trimmed text -> date, using the first layout that yields a real calendar day.
 
     Parsing is strict, so ``31/02/2024`` or ``2025-99-99`` give null rather than a rolled
-    over day; empty text and null give null.
+    over day; empty text and null give null. A layout is only tried on text of its shape,
+    which keeps failed parse attempts (and their cost) to the genuinely ambiguous values.
     """
     text = F.trim(F.col(col) if isinstance(col, str) else col)
-    return F.coalesce(*[F.try_to_date(text, layout) for layout in layouts])
+    return F.coalesce(*[F.when(text.rlike(_shape(layout)), F.try_to_date(text, layout)) for layout in layouts])
 
 
 def day_first_layouts(layouts: Sequence[str] = ORDER_DATE_LAYOUTS) -> tuple[str, ...]:

@@ -44,8 +44,8 @@ class DailyRun:
         store = self.store(layer)
         store.write(tables, partition_by)
         out = {name: store.read(name) for name in tables}
-        for name, df in out.items():
-            self.counts.append((stage or layer, name, df.count()))
+        for name in out:
+            self.counts.append((stage or layer, name, store.written_rows[name]))
         return out
 
     # stages ----------------------------------------------------------------------------
@@ -92,27 +92,41 @@ class DailyRun:
         return nxt
 
     def conform(self, st: Stages) -> Stages:
-        """Check keys first; load the five conformed tables in one commit, or none."""
-        violations = st.integrity_violations
-        K.raise_on_violations(violations)
-        conformed = self._write(
-            "conformed",
+        """Load the five conformed tables in one commit, or none.
+
+        The tables are staged (written but unpublished) and the key checks run on what
+        was written; only a clean check publishes them, so a failed load leaves the
+        previous conformed layer in place.
+        """
+        store = self.store("conformed")
+        staged = store.stage(
             {
                 "customers": st.conform_customers,
                 "customer_profile": st.conform_profiles,
                 "orders": st.conform_orders,
                 "payments": st.conform_payments,
                 "fx_rates_daily": st.fx_rates_daily,
-            },
+            }
+        )
+        loaded = {name: self.spark.read.parquet(path) for name, path in staged.items()}
+        K.raise_on_violations(
+            K.integrity_violations(loaded["customers"], loaded["orders"], loaded["payments"], loaded["customer_profile"])
+        )
+        store.commit(staged)
+        for name in staged:
+            self.counts.append(("conformed", name, store.written_rows[name]))
+        rejects = K.rejected_orphans(
+            K.first_orders(st.clean_orders).join(loaded["orders"].select("_seq"), "_seq", "left_anti"),
+            st.clean_payments.join(loaded["orders"].select("order_id"), "order_id", "left_anti"),
         )
-        self.store("quarantine").write({"rejected_orphans": st.rejected_orphans})
+        self.store("quarantine").write({"rejected_orphans": rejects})
         nxt = Stages(st.sources)
         nxt.pin("repair_profile_overlaps", st.repair_profile_overlaps)
-        nxt.pin("conform_customers", conformed["customers"])
-        nxt.pin("conform_profiles", conformed["customer_profile"])
-        nxt.pin("conform_orders", conformed["orders"])
-        nxt.pin("conform_payments", conformed["payments"])
-        nxt.pin("fx_rates_daily", conformed["fx_rates_daily"])
+        nxt.pin("conform_customers", loaded["customers"])
+        nxt.pin("conform_profiles", loaded["customer_profile"])
+        nxt.pin("conform_orders", loaded["orders"])
+        nxt.pin("conform_payments", loaded["payments"])
+        nxt.pin("fx_rates_daily", loaded["fx_rates_daily"])
         return nxt
 
     def build(self, st: Stages) -> dict[str, DataFrame]:
@@ -139,7 +153,7 @@ class DailyRun:
         out = {name: store.read(name) for name in staged}
         out[FACT_TABLE] = out[FACT_TABLE].withColumn("order_month", F.col("order_month").cast("string"))
         for name in (FACT_TABLE, "curated_payments_aggregated", "mart_daily_metrics", "dim_customers"):
-            self.counts.append(("warehouse", name, out[name].count()))
+            self.counts.append(("warehouse", name, store.written_rows[name]))
         return out
 
     def audit(self) -> DataFrame:

@@ -21,7 +21,8 @@ import json
 import uuid
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 COMMITS = "_commits"
 SNAPSHOTS = "_snapshots"
@@ -44,6 +45,8 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        # Rows written per table by the last stage()/write(), counted during the write.
+        self.written_rows: dict[str, int] = {}
 
     # commits -------------------------------------------------------------------------
     def _commit_numbers(self) -> list[int]:
@@ -98,11 +101,13 @@ class TableStore:
         written = {}
         for name, df in tables.items():
             path = f"{self.root}/{name}/{SNAPSHOTS}/{run_id}"
-            writer = df.write.mode("errorifexists").format("parquet")
+            counter = Observation(f"rows_{name}_{run_id}")
+            writer = df.observe(counter, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").format("parquet")
             if partition_by.get(name):
                 writer = writer.partitionBy(*partition_by[name])
             writer.save(path)
             written[name] = path
+            self.written_rows[name] = int(counter.get["rows"])
         return written
 
     def commit(self, snapshots: dict[str, str]) -> None:
