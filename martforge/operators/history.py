@@ -23,8 +23,8 @@ def flag_master_mismatch(history: DataFrame, master: DataFrame, key: str, col: s
 
 
 def next_start(df: DataFrame, key: str, start: str, tiebreak: str = "_seq", name: str = "next_effective_from") -> DataFrame:
-    """Start of the key's following version (versions ordered by start, then ``tiebreak``)."""
-    w = Window.partitionBy(key).orderBy(F.col(start), F.col(tiebreak))
+    """Start of the key's following version (versions ordered by start, nulls last, then ``tiebreak``)."""
+    w = Window.partitionBy(key).orderBy(F.col(start).asc_nulls_last(), F.col(tiebreak))
     return df.withColumn(name, F.lead(F.col(start)).over(w))
 
 

@@ -20,7 +20,7 @@ def rolling_median(
 
     The frame counts rows, not days, and includes the row itself.
     """
-    w = Window.partitionBy(*keys).orderBy(order).rowsBetween(-(rows - 1), 0)
+    w = Window.partitionBy(*keys).orderBy(F.col(order).asc_nulls_last()).rowsBetween(-(rows - 1), 0)
     return df.withColumn(name, F.percentile(F.col(value).cast("double"), F.lit(0.5)).over(w))
 
 
@@ -43,7 +43,7 @@ def fill_from_neighbours(df: DataFrame, keys: Sequence[str], order: str, value:
     Both windows share one partitioning and sort; the whole-partition frame is computed
     once per series rather than once per row.
     """
-    w = Window.partitionBy(*keys).orderBy(order)
+    w = Window.partitionBy(*keys).orderBy(F.col(order).asc_nulls_last())
     before = F.last(F.col(value), ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, 0))
     first = F.first(F.col(value), ignorenulls=True).over(
         w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

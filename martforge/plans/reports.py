@@ -265,7 +265,7 @@ def current_version_conflicts(profiles: DataFrame) -> DataFrame:
 
 
 def segment_transitions(profiles: DataFrame) -> DataFrame:
-    w = Window.partitionBy("customer_id").orderBy("effective_from", "_seq")
+    w = Window.partitionBy("customer_id").orderBy(F.col("effective_from").asc_nulls_last(), "_seq")
     with_prev = profiles.select(
         "customer_id", "effective_from", "segment", F.lag("segment").over(w).alias("from_segment"),
         F.row_number().over(w).alias("__n"),
