@@ -12,3 +12,18 @@ The package is layered the way a data team maintains such a job:
 """
 
 __version__ = "0.1.0"
+
+
+def _ship_code_by_value() -> None:
+    """Pickle this package's functions by value, so Python code run on executors (Arrow
+    batch functions, the database reader) works even where the package is not installed."""
+    import sys
+
+    try:
+        from pyspark import cloudpickle
+    except ImportError:
+        return
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+_ship_code_by_value()

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from martforge.jobs.common import publish, read_fact, stages
 from martforge.plans import conforming as K
 from martforge.plans import reports as R
+from martforge.plans.warehouse import for_month_folders
 
 
 # cleaned and quarantine ---------------------------------------------------------------------
@@ -130,7 +131,8 @@ def orders_enriched_fact(spark: SparkSession, source_dir: str) -> DataFrame:
     """Order fact with profile at order time, daily rate and USD amount, stored by month."""
     st = stages(spark, source_dir)
     name = "curated_orders_enriched"
-    out = publish(spark, source_dir, "warehouse", {name: st.orders_enriched_fact}, {name: ["order_month"]})[name]
+    fact = for_month_folders(st.orders_enriched_fact)
+    out = publish(spark, source_dir, "warehouse", {name: fact}, {name: ["order_month"]})[name]
     return read_fact(out)
 
 

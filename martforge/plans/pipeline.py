@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from martforge.operators.joins import broadcast_if_small
 from martforge.plans import conforming as K
+from martforge.plans import warehouse as W
 from martforge.plans.stages import Stages
 from martforge.schemas import RAW_NAMES, SOURCES
 from martforge.sources.store import TableStore
@@ -137,7 +138,7 @@ class DailyRun:
         """
         store = self.store("warehouse")
         st.pin("fx_rates_daily", broadcast_if_small(st.fx_rates_daily))
-        staged = store.stage({FACT_TABLE: st.orders_enriched_fact}, {FACT_TABLE: ["order_month"]})
+        staged = store.stage({FACT_TABLE: W.for_month_folders(st.orders_enriched_fact)}, {FACT_TABLE: ["order_month"]})
         fact = self.spark.read.parquet(staged[FACT_TABLE]).withColumn("order_month", F.col("order_month").cast("string"))
         st.pin("orders_enriched_fact", fact)
         staged.update(

@@ -67,6 +67,16 @@ def enriched_orders(orders: DataFrame, profiles: DataFrame, rates: DataFrame) ->
     )
 
 
+def for_month_folders(fact: DataFrame) -> DataFrame:
+    """Lay the fact out for a write partitioned by ``order_month``.
+
+    Range partitioning on (month, order id) gives tasks of even size that each hold one
+    month or a slice of one, so every month folder gets a few large files and a busy
+    month is split over several tasks instead of landing on one.
+    """
+    return fact.repartitionByRange("order_month", "order_id")
+
+
 def payment_totals(payments: DataFrame) -> DataFrame:
     """Per order with a payment line: summed amount (null if all null), last non-null payment
     day, and the number of lines (null amounts and exact repeats count)."""
