@@ -133,23 +133,20 @@ class DailyRun:
     def build(self, st: Stages) -> dict[str, DataFrame]:
         """Fact by month, payment totals, mart and dimension, published in one commit.
 
-        The fact is staged first and read back from its snapshot, so the mart scans the
-        written fact instead of recomputing the joins behind it.
+        The fact and the payment totals are staged first and read back from their
+        snapshots, so the mart scans the written tables instead of recomputing the joins
+        and the aggregation behind them.
         """
         store = self.store("warehouse")
         st.pin("fx_rates_daily", broadcast_if_small(st.fx_rates_daily))
-        staged = store.stage({FACT_TABLE: W.for_month_folders(st.orders_enriched_fact)}, {FACT_TABLE: ["order_month"]})
+        staged = store.stage(
+            {FACT_TABLE: W.for_month_folders(st.orders_enriched_fact), "curated_payments_aggregated": st.payments_per_order},
+            {FACT_TABLE: ["order_month"]},
+        )
         fact = self.spark.read.parquet(staged[FACT_TABLE]).withColumn("order_month", F.col("order_month").cast("string"))
         st.pin("orders_enriched_fact", fact)
-        staged.update(
-            store.stage(
-                {
-                    "curated_payments_aggregated": st.payments_per_order,
-                    "mart_daily_metrics": st.daily_metrics_mart,
-                    "dim_customers": st.dim_customers,
-                }
-            )
-        )
+        st.pin("payments_per_order", self.spark.read.parquet(staged["curated_payments_aggregated"]))
+        staged.update(store.stage({"mart_daily_metrics": st.daily_metrics_mart, "dim_customers": st.dim_customers}))
         store.commit(staged)
         out = {name: store.read(name) for name in staged}
         out[FACT_TABLE] = out[FACT_TABLE].withColumn("order_month", F.col("order_month").cast("string"))

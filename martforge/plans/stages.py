@@ -146,7 +146,10 @@ class Stages:
         return self._get(
             "orders_enriched_fact",
             lambda: W.enriched_orders(
-                self.conform_orders, self.repair_profile_overlaps, broadcast_if_small(self.fx_rates_daily)
+                self.conform_orders,
+                self.repair_profile_overlaps,
+                broadcast_if_small(self.fx_rates_daily),
+                W.order_span(self.clean_orders),
             ),
         )
 

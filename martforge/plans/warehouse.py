@@ -30,15 +30,23 @@ NO_SEGMENT = "N/A"
 HIGH_RISK_CUTOFF = 80
 
 
-def enriched_orders(orders: DataFrame, profiles: DataFrame, rates: DataFrame) -> DataFrame:
+def order_span(orders: DataFrame) -> tuple[F.Column, F.Column]:
+    """First and last order day of ``orders`` as scalar subqueries (one merged aggregate)."""
+    return orders.select(F.min("order_date")).scalar(), orders.select(F.max("order_date")).scalar()
+
+
+def enriched_orders(
+    orders: DataFrame, profiles: DataFrame, rates: DataFrame, span: tuple[F.Column, F.Column] | None = None
+) -> DataFrame:
     """Each order with the profile version valid at its day (midnight), the day's USD-based
     rate for its currency (1.0000 when absent) and its USD amount.
 
     ``rates`` should already be marked for broadcast when small (see ``broadcast_if_small``):
     one row per day and series, a size fixed by the calendar, not by the order volume.
+    ``span`` bounds the order days (any range covering them will do, e.g. taken from the
+    cleaned orders before deduplication); by default it is computed from ``orders``.
     """
-    lo = orders.select(F.min("order_date")).scalar()
-    hi = orders.select(F.max("order_date")).scalar()
+    lo, hi = span if span is not None else order_span(orders)
     with_profile = point_in_time_join(
         orders.select("order_id", "customer_id", "order_date", "amount", "currency", "status"),
         profiles,

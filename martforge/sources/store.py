@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -95,19 +96,29 @@ class TableStore:
         tables: dict[str, DataFrame],
         partition_by: dict[str, list[str]] | None = None,
     ) -> dict[str, str]:
-        """Write every table to a new, unpublished snapshot folder; return the folders."""
+        """Write every table to a new, unpublished snapshot folder; return the folders.
+
+        The tables of one call are independent, so they are written as concurrent Spark
+        jobs: small tables then share the cluster instead of leaving it idle in turn.
+        """
         partition_by = partition_by or {}
         run_id = _new_run_id()
-        written = {}
-        for name, df in tables.items():
+
+        def write_one(name: str) -> tuple[str, str, int]:
             path = f"{self.root}/{name}/{SNAPSHOTS}/{run_id}"
             counter = Observation(f"rows_{name}_{run_id}")
-            writer = df.observe(counter, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").format("parquet")
+            writer = tables[name].observe(counter, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").format("parquet")
             if partition_by.get(name):
                 writer = writer.partitionBy(*partition_by[name])
             writer.save(path)
+            return name, path, int(counter.get["rows"])
+
+        with ThreadPoolExecutor(max_workers=max(1, min(len(tables), 8))) as pool:
+            results = list(pool.map(write_one, list(tables)))
+        written = {}
+        for name, path, rows in results:
             written[name] = path
-            self.written_rows[name] = int(counter.get["rows"])
+            self.written_rows[name] = rows
         return written
 
     def commit(self, snapshots: dict[str, str]) -> None:
