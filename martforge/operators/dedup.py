@@ -28,3 +28,9 @@ def keep_first_by_priority(
     """Keep, per key, the row whose ``priority`` sorts first (binary order, nulls last),
     then the lowest ``order``."""
     return keep_first(df, keys, [F.col(priority).asc_nulls_last(), F.col(order).asc()])
+
+
+def dedup_if_keyed(df: DataFrame, key: str, order: Sequence[Column | str] = ("_seq",)) -> DataFrame:
+    """Keep the first row per ``key`` when the table has that column; otherwise return it as is
+    (payment lines carry no id, so their exact repeats are kept)."""
+    return keep_first(df, [key], order) if key in df.columns else df

@@ -10,6 +10,11 @@ from martforge.operators.quality import mismatches
 _MASTER = "__master_value"
 
 
+def current_versions(history: DataFrame, flag: str = "is_current") -> DataFrame:
+    """Versions marked current by their flag (an open end alone does not make one current)."""
+    return history.where(F.col(flag))
+
+
 def attach_master_value(history: DataFrame, master: DataFrame, key: str, master_col: str) -> DataFrame:
     """Left-join the master's ``master_col`` onto every version (the master has one row per key)."""
     lookup = master.where(F.col(key).isNotNull()).select(F.col(key), F.col(master_col).alias(_MASTER))

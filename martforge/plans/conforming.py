@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from martforge.functions.dates import PAYMENT_DATE_LAYOUTS, parse_mixed_date
 from martforge.functions.money import parse_amount
-from martforge.operators.dedup import keep_first
+from martforge.operators.dedup import dedup_if_keyed, keep_first
 from martforge.operators.integrity import (
     duplicate_keys,
     history_warnings,
@@ -58,7 +58,9 @@ def conformed_orders(clean_orders: DataFrame, customers: DataFrame) -> tuple[Dat
 def conformed_payments(clean_payments: DataFrame, orders: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Payments of surviving orders with parsed amount and date and a dense ``payment_id``
     in load order: (kept, rejected). Exact repeats stay."""
-    kept, rejected = keep_valid_refs(clean_payments, orders, "order_id", "order_id")
+    # Payment lines have no id of their own, so this keeps exact repeats.
+    lines = dedup_if_keyed(clean_payments, "payment_id")
+    kept, rejected = keep_valid_refs(lines, orders, "order_id", "order_id")
     typed = kept.select(
         "order_id",
         parse_mixed_date("payment_date", PAYMENT_DATE_LAYOUTS).alias("payment_date"),

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from martforge.functions.dates import month_key
 from martforge.functions.money import convert_currency, high_risk_amount, unpaid_amount, zero_if_null
-from martforge.operators.history import point_in_time_join
+from martforge.operators.history import current_versions, point_in_time_join
 from martforge.schemas import RATE, TOTAL
 
 FACT_COLUMNS = [
@@ -114,6 +114,14 @@ def _total(col: str) -> F.Column:
     return F.coalesce(F.sum(col), F.lit(0)).cast(TOTAL)
 
 
+def top_label(label: str, measure: str) -> F.Column:
+    """Aggregate: the non-null ``label`` with the largest ``measure`` (null counts as 0), ties
+    to the smallest label in binary order; null when the group has no label."""
+    value = F.coalesce(F.col(measure), F.lit(0))
+    key = F.when(F.col(label).isNotNull(), F.struct((-value).alias("neg"), F.col(label).alias("label")))
+    return F.min_by(F.col(label), key)
+
+
 def daily_mart(fact: DataFrame, totals: DataFrame) -> DataFrame:
     """One row per order day: raw and USD revenue, paid, unpaid and high-risk unpaid exposure
     (all-null sums are 0), and the segment with the most USD revenue (ties to the smallest
@@ -130,11 +138,7 @@ def daily_mart(fact: DataFrame, totals: DataFrame) -> DataFrame:
         F.sum("unpaid").alias("unpaid"),
         F.sum("high_risk").alias("high"),
     )
-    seg_usd = F.coalesce(F.col("usd"), F.lit(0))
-    top = F.min_by(
-        F.col("segment"),
-        F.when(F.col("segment").isNotNull(), F.struct((-seg_usd).alias("neg_usd"), F.col("segment").alias("label"))),
-    )
+    top = top_label("segment", "usd")
     day = per_segment.groupBy("report_date").agg(
         _total("raw").alias("total_revenue_raw"),
         _total("usd").alias("total_revenue_usd"),
@@ -150,5 +154,5 @@ def daily_mart(fact: DataFrame, totals: DataFrame) -> DataFrame:
 
 def customer_dimension(customers: DataFrame, profiles: DataFrame) -> DataFrame:
     """Each customer with every current version (``is_current`` true); none gives one row of nulls."""
-    current = profiles.where(F.col("is_current")).select("customer_id", "segment", "risk_score", "kyc_status")
+    current = current_versions(profiles).select("customer_id", "segment", "risk_score", "kyc_status")
     return customers.join(current, "customer_id", "left").select(*DIM_COLUMNS)
