@@ -15,13 +15,11 @@ QUERY_SPACE = "queries"
 def stages(spark: SparkSession, source_dir: str, skip: tuple[str, ...] = ()) -> Stages:
     """Stages over the five sources in ``source_dir`` (names in ``skip`` read as absent).
 
-    The repaired rate grid is small and feeds every fact query, so it is checkpointed to
-    the shared folder once and its size is measured before it is broadcast.
+    The repaired rate grid is small and feeds every fact query, so when first needed it is
+    checkpointed to the shared folder once and its size is measured before it is broadcast.
     """
     ensure_checkpoint_dir(spark)
-    st = Stages(source_tables(spark, source_dir, skip))
-    st.pin("fx_rates_daily", st.repair_fx_rates.checkpoint())
-    return st
+    return Stages(source_tables(spark, source_dir, skip), materialize=lambda df: df.checkpoint())
 
 
 def publish(

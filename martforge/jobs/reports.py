@@ -134,3 +134,14 @@ def approx_amount_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
 def approx_top_skus(spark: SparkSession, source_dir: str) -> DataFrame:
     """The most frequently ordered SKUs."""
     return A.top_skus(R.order_lines(stages(spark, source_dir).conform_orders))
+
+
+def profile_gap_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Gaps between consecutive profile versions, with their length in days."""
+    return R.profile_gap_report(stages(spark, source_dir).repair_profile_overlaps)
+
+
+def overpaid_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders paid more than their amount, per order month and currency, with the excess."""
+    st = stages(spark, source_dir)
+    return R.overpaid_orders(st.conform_orders, st.payments_per_order)

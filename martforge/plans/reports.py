@@ -319,3 +319,28 @@ def fx_coverage_report(quotes: DataFrame, best: DataFrame, spikes: DataFrame, re
         *series, "first_date", "last_date", "quoted_days", "secondary_only_days",
         *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in ("null_rate_days", "spikes", "imputed_days", "unfilled_days")],
     )
+
+
+# data faults the load accepts as delivered ---------------------------------------------------
+def profile_gap_report(profiles: DataFrame) -> DataFrame:
+    """Closed versions that end before the customer's next version starts (a gap in the history,
+    left as delivered by the repair): one row per gap with its length in whole days."""
+    w = Window.partitionBy("customer_id").orderBy(F.col("effective_from").asc_nulls_last(), "_seq")
+    nxt = profiles.withColumn("next_effective_from", F.lead("effective_from").over(w))
+    gaps = nxt.where(F.col("effective_to").isNotNull() & F.col("next_effective_from").isNotNull()
+                     & (F.col("effective_to") < F.col("next_effective_from")))
+    return gaps.select(
+        "customer_id", "_seq", "effective_to", "next_effective_from",
+        F.datediff(F.col("next_effective_from"), F.col("effective_to")).cast("int").alias("gap_days"),
+    )
+
+
+def overpaid_orders(orders: DataFrame, totals: DataFrame) -> DataFrame:
+    """Per order month and currency: orders paid more than their amount, and the excess in the
+    order's currency (the mart does not cap payments, so this is what it over-reports)."""
+    joined = orders.join(totals.select("order_id", "total_paid_amount"), "order_id")
+    over = joined.where(F.col("amount").isNotNull() & (F.col("total_paid_amount") > F.col("amount")))
+    return over.groupBy(month_key("order_date").alias("order_month"), "currency").agg(
+        F.count(F.lit(1)).cast("long").alias("orders"),
+        F.sum(F.col("total_paid_amount") - F.col("amount")).cast(TOTAL).alias("excess"),
+    )

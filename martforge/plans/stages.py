@@ -19,9 +19,11 @@ from martforge.plans import warehouse as W
 
 
 class Stages:
-    def __init__(self, sources: dict[str, DataFrame]):
+    def __init__(self, sources: dict[str, DataFrame], materialize: Callable[[DataFrame], DataFrame] | None = None):
         self.sources = dict(sources)
         self._cache: dict[str, object] = {}
+        # Applied once to small tables that many later stages reuse (the rate grid).
+        self._materialize = materialize or (lambda df: df)
 
     def pin(self, name: str, df: DataFrame) -> None:
         self._cache[name] = df
@@ -122,7 +124,7 @@ class Stages:
 
     @property
     def fx_rates_daily(self) -> DataFrame:
-        return self._get("fx_rates_daily", lambda: self.repair_fx_rates)
+        return self._get("fx_rates_daily", lambda: self._materialize(self.repair_fx_rates))
 
     @property
     def rejected_orphans(self) -> DataFrame:
