@@ -19,14 +19,38 @@ def _shape(layout: str) -> str:
     return "^" + layout.replace("yyyy", r"\d{4}").replace("MM", r"\d{2}").replace("dd", r"\d{2}") + "$"
 
 
+_NUMERIC = {"yyyy-MM-dd", "yyyy/MM/dd", "MM/dd/yyyy", "MM-dd-yyyy", "dd/MM/yyyy", "dd-MM-yyyy"}
+
+
+def _day(y: Column, m: Column, d: Column) -> Column:
+    """The calendar day y-m-d, or null when it does not exist (no exception is raised)."""
+    return F.to_date(F.try_make_timestamp_ntz(y.cast("int"), m.cast("int"), d.cast("int"), F.lit(0), F.lit(0), F.lit(0)))
+
+
+def _parse_numeric(text: Column, layouts: Sequence[str]) -> Column:
+    """Fast path for all-numeric layouts: fields are cut by position and the day is built
+    arithmetically, so an impossible date costs no failed parse."""
+    branches = []
+    for layout in layouts:
+        if layout.startswith("yyyy"):
+            day = _day(F.substring(text, 1, 4), F.substring(text, 6, 2), F.substring(text, 9, 2))
+        elif layout.startswith("MM"):
+            day = _day(F.substring(text, 7, 4), F.substring(text, 1, 2), F.substring(text, 4, 2))
+        else:
+            day = _day(F.substring(text, 7, 4), F.substring(text, 4, 2), F.substring(text, 1, 2))
+        branches.append(F.when(text.rlike(_shape(layout)), day))
+    return F.coalesce(*branches)
+
+
 def parse_mixed_date(col: Column | str, layouts: Sequence[str] = ORDER_DATE_LAYOUTS) -> Column:
     """Trimmed text -> date, using the first layout that yields a real calendar day.
 
     Parsing is strict, so ``31/02/2024`` or ``2025-99-99`` give null rather than a rolled
-    over day; empty text and null give null. A layout is only tried on text of its shape,
-    which keeps failed parse attempts (and their cost) to the genuinely ambiguous values.
+    over day; empty text and null give null. A layout is only tried on text of its shape.
     """
     text = F.trim(F.col(col) if isinstance(col, str) else col)
+    if set(layouts) <= _NUMERIC:
+        return _parse_numeric(text, layouts)
     return F.coalesce(*[F.when(text.rlike(_shape(layout)), F.try_to_date(text, layout)) for layout in layouts])
 
 
