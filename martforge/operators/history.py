@@ -43,6 +43,22 @@ def valid_at(at: Column, start: Column, end: Column) -> Column:
     return (start <= at) & (end.isNull() | (at < end))
 
 
+HOT_SHARE = 0.001
+HOT_MIN_ROWS = 100_000
+
+
+def hot_keys(facts: DataFrame, key: str, share: float = HOT_SHARE, min_rows: int = HOT_MIN_ROWS) -> DataFrame:
+    """Keys holding more than ``share`` of the fact rows (and more than ``min_rows``).
+
+    Counting is a partial (map-side) aggregate, so the shuffle carries one row per key per
+    task. At most ``1 / share`` keys qualify, which bounds the result for a broadcast.
+    """
+    counts = facts.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("__n"))
+    total = counts.select(F.sum("__n")).scalar()
+    cutoff = F.greatest(F.lit(min_rows).cast("double"), total * F.lit(share))
+    return counts.where(F.col("__n") > cutoff).select(key, F.lit(True).alias("__hot"))
+
+
 def point_in_time_join(
     facts: DataFrame,
     history: DataFrame,
@@ -53,17 +69,22 @@ def point_in_time_join(
     columns: list[str],
     lo: Column,
     hi: Column,
+    share: float = HOT_SHARE,
+    min_rows: int = HOT_MIN_ROWS,
 ) -> DataFrame:
     """Left as-of join: each fact row joins every version of its key valid at ``at``;
     a fact with none gets one row with null ``columns``.
 
-    Versions are expanded over the calendar months they cover (clipped to ``[lo, hi]``, the
-    month range of the facts) and joined on ``(key, month)`` with the validity test as a
-    residual. A key holding a large share of the facts is then spread over one join group
-    per month instead of one, and the per-group candidate list stays as short as the
-    versions valid in that month.
+    The join is on (key, bucket) with the validity test as a residual. For most keys the
+    bucket is a constant, so facts and versions meet once per key. A key that holds a large
+    share of the facts (see ``hot_keys``) is split by calendar month instead: its facts
+    bucket by their month and its versions are repeated for every month they cover
+    (clipped to ``[lo, hi]``, the facts' span), so one busy key spreads over as many join
+    groups as it has months and no task receives all of it.
     """
-    bucket = "__pit_month"
+    bucket = "__pit_bucket"
+    whole = F.lit("1900-01-01").cast("date")
+    hot = F.broadcast(hot_keys(facts, key, share, min_rows))
     lo_m = F.trunc(lo, "month")
     hi_m = F.trunc(hi, "month")
     h = history.select(
@@ -72,14 +93,16 @@ def point_in_time_join(
         F.col(end).alias("__h_end"),
         *[F.col(c).alias(f"__h_{c}") for c in columns],
     ).where(F.col("__h_key").isNotNull() & F.col("__h_start").isNotNull())
+    h = h.join(hot.withColumnRenamed(key, "__h_key"), "__h_key", "left")
     # least() skips nulls, so an open version runs to the last fact month.
     first_m = F.greatest(F.trunc("__h_start", "month"), lo_m)
     last_m = F.least(F.trunc("__h_end", "month"), hi_m)
     months = F.when(
         first_m <= last_m, F.sequence(first_m, last_m, F.expr("interval 1 month"))
     ).otherwise(F.array().cast("array<date>"))
-    h = h.withColumn(bucket, F.explode(months))
-    f = facts.withColumn(bucket, F.trunc(F.col(at), "month"))
+    h = h.withColumn(bucket, F.explode(F.when(F.col("__hot"), months).otherwise(F.array(whole)))).drop("__hot")
+    f = facts.join(hot, key, "left")
+    f = f.withColumn(bucket, F.when(F.col("__hot"), F.trunc(F.col(at), "month")).otherwise(whole)).drop("__hot")
     cond = (
         (f[key] == h["__h_key"])
         & (f[bucket] == h[bucket])

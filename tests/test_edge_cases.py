@@ -231,3 +231,22 @@ def test_money_helpers_on_zero_rate(spark):
     df = spark.createDataFrame([(Decimal("1.00"), Decimal("0.0000"))], "a decimal(18,2), r decimal(12,4)")
     assert df.select(convert_currency("a", "r").alias("x")).first().x is None
     assert F is not None
+
+
+def test_hot_key_split_gives_the_same_join(spark, data_dir):
+    """The month split used for busy customers must not change the result."""
+    from martforge.jobs.common import stages
+    from martforge.operators.history import point_in_time_join
+
+    st = stages(spark, f"{data_dir}/sf0.01")
+    orders_df = st.conform_orders.select("order_id", "customer_id", "order_date")
+    lo = orders_df.select(F.min("order_date")).scalar()
+    hi = orders_df.select(F.max("order_date")).scalar()
+    args = dict(key="customer_id", at="order_date", start="effective_from", end="effective_to",
+                columns=["segment", "risk_score"], lo=lo, hi=hi)
+    plain = point_in_time_join(orders_df, st.repair_profile_overlaps, **args)
+    split = point_in_time_join(orders_df, st.repair_profile_overlaps, share=0.05, min_rows=10, **args)
+    every = point_in_time_join(orders_df, st.repair_profile_overlaps, share=0.0, min_rows=0, **args)
+    assert plain.exceptAll(split).count() == 0 and split.exceptAll(plain).count() == 0
+    assert plain.exceptAll(every).count() == 0 and every.exceptAll(plain).count() == 0
+    assert plain.count() == split.count() == every.count()
