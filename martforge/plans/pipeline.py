@@ -123,6 +123,7 @@ class DailyRun:
         self.store("quarantine").write({"rejected_orphans": rejects})
         nxt = Stages(st.sources)
         nxt.pin("repair_profile_overlaps", st.repair_profile_overlaps)
+        nxt.pin("clean_orders", st.clean_orders)
         nxt.pin("conform_customers", loaded["customers"])
         nxt.pin("conform_profiles", loaded["customer_profile"])
         nxt.pin("conform_orders", loaded["orders"])

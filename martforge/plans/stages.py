@@ -151,7 +151,7 @@ class Stages:
                 self.conform_orders,
                 self.repair_profile_overlaps,
                 broadcast_if_small(self.fx_rates_daily),
-                W.order_span(self.clean_orders),
+                W.busy_customers(self.clean_orders),
             ),
         )
 

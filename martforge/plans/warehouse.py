@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from martforge.functions.dates import month_key
 from martforge.functions.money import convert_currency, high_risk_amount, unpaid_amount, zero_if_null
-from martforge.operators.history import current_versions, point_in_time_join
+from martforge.operators.history import current_versions, hot_keys, point_in_time_join
 from martforge.schemas import RATE, TOTAL
 
 FACT_COLUMNS = [
@@ -30,23 +30,21 @@ NO_SEGMENT = "N/A"
 HIGH_RISK_CUTOFF = 80
 
 
-def order_span(orders: DataFrame) -> tuple[F.Column, F.Column]:
-    """First and last order day of ``orders`` as scalar subqueries (one merged aggregate)."""
-    return orders.select(F.min("order_date")).scalar(), orders.select(F.max("order_date")).scalar()
+def busy_customers(orders: DataFrame) -> DataFrame:
+    """Customers placing a large share of the orders, with their first and last order day."""
+    return hot_keys(orders, "customer_id", "order_date")
 
 
-def enriched_orders(
-    orders: DataFrame, profiles: DataFrame, rates: DataFrame, span: tuple[F.Column, F.Column] | None = None
-) -> DataFrame:
+def enriched_orders(orders: DataFrame, profiles: DataFrame, rates: DataFrame, busy: DataFrame | None = None) -> DataFrame:
     """Each order with the profile version valid at its day (midnight), the day's USD-based
     rate for its currency (1.0000 when absent) and its USD amount.
 
     ``rates`` should already be marked for broadcast when small (see ``broadcast_if_small``):
     one row per day and series, a size fixed by the calendar, not by the order volume.
-    ``span`` bounds the order days (any range covering them will do, e.g. taken from the
-    cleaned orders before deduplication); by default it is computed from ``orders``.
+    ``busy`` lists the customers whose orders are split by month in the profile join (see
+    ``busy_customers``; computing it from the cleaned orders before deduplication avoids a
+    second pass over the conformed ones); by default it is computed from ``orders``.
     """
-    lo, hi = span if span is not None else order_span(orders)
     with_profile = point_in_time_join(
         orders.select("order_id", "customer_id", "order_date", "amount", "currency", "status"),
         profiles,
@@ -55,8 +53,7 @@ def enriched_orders(
         start="effective_from",
         end="effective_to",
         columns=["segment", "kyc_status", "risk_score"],
-        lo=lo,
-        hi=hi,
+        hot=busy,
     )
     usd = rates.where(F.col("base_currency") == BASE_CURRENCY).select(
         F.col("rate_date").alias("__rate_date"),

@@ -240,10 +240,8 @@ def test_hot_key_split_gives_the_same_join(spark, data_dir):
 
     st = stages(spark, f"{data_dir}/sf0.01")
     orders_df = st.conform_orders.select("order_id", "customer_id", "order_date")
-    lo = orders_df.select(F.min("order_date")).scalar()
-    hi = orders_df.select(F.max("order_date")).scalar()
     args = dict(key="customer_id", at="order_date", start="effective_from", end="effective_to",
-                columns=["segment", "risk_score"], lo=lo, hi=hi)
+                columns=["segment", "risk_score"])
     plain = point_in_time_join(orders_df, st.repair_profile_overlaps, **args)
     split = point_in_time_join(orders_df, st.repair_profile_overlaps, share=0.05, min_rows=10, **args)
     every = point_in_time_join(orders_df, st.repair_profile_overlaps, share=0.0, min_rows=0, **args)
