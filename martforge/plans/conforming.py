@@ -68,7 +68,7 @@ def conformed_payments(clean_payments: DataFrame, orders: DataFrame) -> tuple[Da
         parse_amount("paid_amount").alias("paid_amount"),
         "_seq",
     )
-    return dense_ids(typed, "_seq", "payment_id").select(*PAYMENT_OUT), rejected
+    return dense_ids(typed, "_seq", "payment_id", bounds_from=clean_payments).select(*PAYMENT_OUT), rejected
 
 
 def conformed_profiles(repaired_profiles: DataFrame) -> DataFrame:
