@@ -55,19 +55,24 @@ def conformed_orders(clean_orders: DataFrame, customers: DataFrame) -> tuple[Dat
     return kept.select(*ORDER_COLUMNS), rejected
 
 
-def conformed_payments(clean_payments: DataFrame, orders: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Payments of surviving orders with parsed amount and date and a dense ``payment_id``
-    in load order: (kept, rejected). Exact repeats stay."""
-    # Payment lines have no id of their own, so this keeps exact repeats.
-    lines = dedup_if_keyed(clean_payments, "payment_id")
-    kept, rejected = keep_valid_refs(lines, orders, "order_id", "order_id")
-    typed = kept.select(
+def typed_payments(lines: DataFrame) -> DataFrame:
+    """Payment lines with the date and amount parsed (day-first dates, thousands separators)."""
+    return lines.select(
         "order_id",
         parse_mixed_date("payment_date", PAYMENT_DATE_LAYOUTS).alias("payment_date"),
         "payment_method",
         parse_amount("paid_amount").alias("paid_amount"),
         "_seq",
     )
+
+
+def conformed_payments(clean_payments: DataFrame, orders: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Payments of surviving orders with parsed amount and date and a dense ``payment_id``
+    in load order: (kept, rejected). Exact repeats stay."""
+    # Payment lines have no id of their own, so this keeps exact repeats.
+    lines = dedup_if_keyed(clean_payments, "payment_id")
+    kept, rejected = keep_valid_refs(lines, orders, "order_id", "order_id")
+    typed = typed_payments(kept)
     return dense_ids(typed, "_seq", "payment_id", bounds_from=clean_payments).select(*PAYMENT_OUT), rejected
 
 
