@@ -102,8 +102,11 @@ def repaired_fx_rates(flagged: DataFrame) -> DataFrame:
     grid = calendar_grid(observed, FX_SERIES, "rate_date")
     # The presence marker, not the source value, tells a missing day from a delivered row
     # whose source happens to be null.
-    dense = grid.join(observed, FX_KEY, "left").select(
-        *FX_KEY,
+    obs = observed.select(*[F.col(c).alias(f"__{c}") for c in FX_KEY], "fx_rate", "source", "ingested_at", "__present")
+    # Null-safe on the series: a series whose currency is missing still keeps its own rows.
+    cond = [grid["rate_date"] == obs["__rate_date"]] + [grid[c].eqNullSafe(obs[f"__{c}"]) for c in FX_SERIES]
+    dense = grid.join(obs, cond, "left").select(
+        *[grid[c] for c in FX_KEY],
         "fx_rate",
         F.when(F.col("__present").isNull(), F.lit(IMPUTED)).otherwise(F.col("source")).alias("source"),
         "ingested_at",

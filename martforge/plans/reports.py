@@ -314,7 +314,10 @@ def fx_coverage_report(quotes: DataFrame, best: DataFrame, spikes: DataFrame, re
     )
     out = delivered
     for part in (nulls, spiked, filled):
-        out = out.join(part, series, "left")
+        # Null-safe keys: a series whose currency is missing is still one series.
+        renamed = part.select(*[F.col(c).alias(f"__{c}") for c in series], *[c for c in part.columns if c not in series])
+        cond = [out[c].eqNullSafe(renamed[f"__{c}"]) for c in series]
+        out = out.join(renamed, cond, "left").drop(*[f"__{c}" for c in series])
     return out.select(
         *series, "first_date", "last_date", "quoted_days", "secondary_only_days",
         *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in ("null_rate_days", "spikes", "imputed_days", "unfilled_days")],

@@ -9,8 +9,8 @@ WITH d AS (
     FROM d GROUP BY ALL
 )
 SELECT s.*,
-       coalesce((SELECT count(*) FROM fx_best_quote_per_day b WHERE b.base_currency = s.base_currency AND b.quote_currency = s.quote_currency AND b.fx_rate IS NULL), 0) AS null_rate_days,
-       coalesce((SELECT count(*) FROM fx_spike_quarantine q WHERE q.base_currency = s.base_currency AND q.quote_currency = s.quote_currency), 0) AS spikes,
-       coalesce((SELECT count(*) FROM repair_fx_rates r WHERE r.base_currency = s.base_currency AND r.quote_currency = s.quote_currency AND r.source = 'IMPUTED'), 0) AS imputed_days,
-       coalesce((SELECT count(*) FROM repair_fx_rates r WHERE r.base_currency = s.base_currency AND r.quote_currency = s.quote_currency AND r.fx_rate IS NULL), 0) AS unfilled_days
+       coalesce((SELECT count(*) FROM fx_best_quote_per_day b WHERE b.base_currency IS NOT DISTINCT FROM s.base_currency AND b.quote_currency IS NOT DISTINCT FROM s.quote_currency AND b.fx_rate IS NULL), 0) AS null_rate_days,
+       coalesce((SELECT count(*) FROM fx_spike_quarantine q WHERE q.base_currency IS NOT DISTINCT FROM s.base_currency AND q.quote_currency IS NOT DISTINCT FROM s.quote_currency), 0) AS spikes,
+       coalesce((SELECT count(*) FROM repair_fx_rates r WHERE r.base_currency IS NOT DISTINCT FROM s.base_currency AND r.quote_currency IS NOT DISTINCT FROM s.quote_currency AND r.source = 'IMPUTED'), 0) AS imputed_days,
+       coalesce((SELECT count(*) FROM repair_fx_rates r WHERE r.base_currency IS NOT DISTINCT FROM s.base_currency AND r.quote_currency IS NOT DISTINCT FROM s.quote_currency AND r.fx_rate IS NULL), 0) AS unfilled_days
 FROM s

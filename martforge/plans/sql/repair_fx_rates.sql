@@ -17,5 +17,6 @@ FROM (
              (SELECT unnest(generate_series(min(rate_date), max(rate_date), INTERVAL 1 DAY)) AS day FROM fx_flagged) d
     ) g
     LEFT JOIN (SELECT *, true AS present FROM fx_flagged) o
-      ON o.rate_date = g.rate_date AND o.base_currency = g.base_currency AND o.quote_currency = g.quote_currency
+      ON o.rate_date = g.rate_date AND o.base_currency IS NOT DISTINCT FROM g.base_currency
+     AND o.quote_currency IS NOT DISTINCT FROM g.quote_currency
 )
