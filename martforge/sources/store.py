@@ -147,3 +147,19 @@ class TableStore:
 
     def exists(self, name: str) -> bool:
         return name in self.current()
+
+    # views and exports -----------------------------------------------------------------
+    def register_views(self, prefix: str = "") -> list[str]:
+        """Register every committed table as a temporary view (``prefix + name``) so the layer
+        can be queried with ``spark.sql``; a month-partitioned table reads as one view."""
+        names = []
+        for name in sorted(self.current()):
+            self.read(name).createOrReplaceTempView(prefix + name)
+            names.append(prefix + name)
+        return names
+
+    def export_csv(self, name: str, path: str) -> None:
+        """Copy a committed table to ``path`` as CSV with a header (text kept as is)."""
+        from martforge.sources.files import write_csv
+
+        write_csv(self.read(name), path)

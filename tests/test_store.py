@@ -41,3 +41,23 @@ def test_partitioned_snapshot_prunes_by_folder(spark, store):
     plan = store.read("t").where(F.col("m") == "2020_01")._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(m" in plan
     assert store.read("t").where(F.col("m") == "2020_01").count() == 5
+
+
+def test_views_and_csv_export(spark, store):
+    from pyspark.sql import functions as F
+
+    from martforge.schemas import CUSTOMER_MASTER
+    from martforge.sources.files import read_csv
+
+    # Made-up customer rows for the test, with padding, a comma, a quote and an empty string.
+    rows = [(" C1 ", "Ann, Jr.", 'say "hi"', "", None, 1), ("C2", "Bø", None, "NA", "2020-01-01", 2)]
+    store.write({"customers": spark.createDataFrame(rows, CUSTOMER_MASTER).drop("_seq")})
+    prefix = "t" + uuid.uuid4().hex[:6] + "_"
+    assert store.register_views(prefix) == [prefix + "customers"]
+    assert spark.sql(f"SELECT count(*) AS n FROM {prefix}customers").first().n == 2
+    path = f"{store.root}/export-{uuid.uuid4().hex[:6]}"
+    store.export_csv("customers", path)
+    back = read_csv(spark, path, CUSTOMER_MASTER).drop("_seq")
+    original = store.read("customers")
+    assert back.exceptAll(original).count() == 0 and original.exceptAll(back).count() == 0
+    assert back.where(F.col("country") == "NA").count() == 1
