@@ -18,6 +18,8 @@ from pyspark.sql import types as T
 from martforge.operators.joins import broadcast_if_small
 
 SPLIT_SHIFT = 1 << 33  # rows per split stay far below 2^33
+# Stand-in for a quoted empty field while parsing CSV; an unquoted empty field is null.
+EMPTY_TEXT = "\u0000empty\u0000"
 
 
 def _tag(df: DataFrame) -> DataFrame:
@@ -51,12 +53,14 @@ def read_csv(spark: SparkSession, paths: str | Sequence[str], schema: T.StructTy
     """UTF-8 CSV with a header and double-quoted fields (quotes doubled, line breaks allowed).
 
     Padding and Unicode are kept; only an empty field is null, so text such as ``NA`` stays
-    text. Files are read whole (quoted line breaks), so each file is one task.
+    text and a quoted empty field (``""``) is an empty string. Files are read whole (quoted
+    line breaks), so each file is one task.
     """
     data_schema = T.StructType([f for f in schema.fields if f.name != "_seq"])
     df = (
         spark.read.schema(data_schema)
         .option("header", True)
+        .option("emptyValue", EMPTY_TEXT)
         .option("multiLine", True)
         .option("quote", '"')
         .option("escape", '"')
@@ -66,7 +70,12 @@ def read_csv(spark: SparkSession, paths: str | Sequence[str], schema: T.StructTy
         .option("encoding", "UTF-8")
         .csv(paths)
     )
-    return with_load_order(_tag(df)).select(*[f.name for f in schema.fields])
+    restored = [
+        F.when(F.col(f.name) == EMPTY_TEXT, F.lit("")).otherwise(F.col(f.name)).alias(f.name)
+        if isinstance(f.dataType, T.StringType) else F.col(f.name)
+        for f in data_schema.fields
+    ]
+    return with_load_order(_tag(df.select(*restored, "_metadata"))).select(*[f.name for f in schema.fields])
 
 
 def write_csv(df: DataFrame, path: str) -> None:
