@@ -8,6 +8,7 @@ last written layer. Row counts of every written table go to an audit table.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -61,43 +62,67 @@ class DailyRun:
         raw = self._write("raw", tables)
         return {name: from_raw_text(raw[RAW_NAMES[name]], schema) for name, schema in SOURCES.items()}
 
+    def _read_staged(self, path: str) -> DataFrame:
+        return self.spark.read.parquet(path)
+
     def clean(self, typed_raw: dict[str, DataFrame]) -> Stages:
+        """Write the five cleaned and three quarantine tables.
+
+        The customer master is written first because the profile repair reads it; the
+        profile flags feed three outputs, so they are checkpointed once instead of being
+        recomputed per output. The other seven tables of both layers are then written
+        together.
+        """
         st = Stages(typed_raw)
-        cleaned = self._write(
-            "cleaned",
-            {
-                "cleaned_customers": st.clean_customers,
-                "cleaned_orders": st.clean_orders,
-                "cleaned_payments": st.clean_payments,
-                "cleaned_fx_rates_daily": st.repair_fx_rates,
-                "cleaned_customer_profile": st.repair_profile_overlaps,
-            },
-        )
-        quarantine = self._write(
-            "quarantine",
-            {
-                "fx_rate_anomalies": st.fx_spike_quarantine,
-                "customer_profile_country_mismatches": st.profile_country_mismatches,
-                "customer_profile_overlaps": st.profile_overlap_quarantine,
-            },
-        )
+        cleaned_store, quarantine_store = self.store("cleaned"), self.store("quarantine")
+        staged = cleaned_store.stage({"cleaned_customers": st.clean_customers})
+        st.pin("clean_customers", self._read_staged(staged["cleaned_customers"]))
+        st.pin("_country_flagged", st._country_flagged.checkpoint())
+        st.pin("_overlap_flagged", st._overlap_flagged.checkpoint())
+        with ThreadPoolExecutor(max_workers=2) as pool:
+            cleaned_job = pool.submit(
+                cleaned_store.stage,
+                {
+                    "cleaned_orders": st.clean_orders,
+                    "cleaned_payments": st.clean_payments,
+                    "cleaned_fx_rates_daily": st.repair_fx_rates,
+                    "cleaned_customer_profile": st.repair_profile_overlaps,
+                },
+            )
+            quarantine_job = pool.submit(
+                quarantine_store.stage,
+                {
+                    "fx_rate_anomalies": st.fx_spike_quarantine,
+                    "customer_profile_country_mismatches": st.profile_country_mismatches,
+                    "customer_profile_overlaps": st.profile_overlap_quarantine,
+                },
+            )
+            staged.update(cleaned_job.result())
+            quarantined = quarantine_job.result()
+        cleaned_store.commit(staged)
+        quarantine_store.commit(quarantined)
+        for name in ("cleaned_customers", "cleaned_orders", "cleaned_payments", "cleaned_fx_rates_daily", "cleaned_customer_profile"):
+            self.counts.append(("cleaned", name, cleaned_store.written_rows[name]))
+        for name in quarantined:
+            self.counts.append(("quarantine", name, quarantine_store.written_rows[name]))
         nxt = Stages(typed_raw)
-        nxt.pin("clean_customers", cleaned["cleaned_customers"])
-        nxt.pin("clean_orders", cleaned["cleaned_orders"])
-        nxt.pin("clean_payments", cleaned["cleaned_payments"])
-        nxt.pin("repair_fx_rates", cleaned["cleaned_fx_rates_daily"])
-        nxt.pin("repair_profile_overlaps", cleaned["cleaned_customer_profile"])
-        nxt.pin("fx_spike_quarantine", quarantine["fx_rate_anomalies"])
-        nxt.pin("profile_country_mismatches", quarantine["customer_profile_country_mismatches"])
-        nxt.pin("profile_overlap_quarantine", quarantine["customer_profile_overlaps"])
+        nxt.pin("clean_customers", self._read_staged(staged["cleaned_customers"]))
+        nxt.pin("clean_orders", self._read_staged(staged["cleaned_orders"]))
+        nxt.pin("clean_payments", self._read_staged(staged["cleaned_payments"]))
+        nxt.pin("repair_fx_rates", self._read_staged(staged["cleaned_fx_rates_daily"]))
+        nxt.pin("repair_profile_overlaps", self._read_staged(staged["cleaned_customer_profile"]))
+        for name in quarantined:
+            nxt.pin({"fx_rate_anomalies": "fx_spike_quarantine",
+                     "customer_profile_country_mismatches": "profile_country_mismatches",
+                     "customer_profile_overlaps": "profile_overlap_quarantine"}[name], self._read_staged(quarantined[name]))
         return nxt
 
     def conform(self, st: Stages) -> Stages:
         """Load the five conformed tables in one commit, or none.
 
-        The tables are staged (written but unpublished) and the key checks run on what
-        was written; only a clean check publishes them, so a failed load leaves the
-        previous conformed layer in place.
+        The tables are staged (written but unpublished), orders before the payments that
+        are filtered by them, and the key checks run on what was written; only a clean
+        check publishes them, so a failed load leaves the previous conformed layer in place.
         """
         store = self.store("conformed")
         staged = store.stage(
@@ -105,16 +130,17 @@ class DailyRun:
                 "customers": st.conform_customers,
                 "customer_profile": st.conform_profiles,
                 "orders": st.conform_orders,
-                "payments": st.conform_payments,
                 "fx_rates_daily": st.fx_rates_daily,
             }
         )
-        loaded = {name: self.spark.read.parquet(path) for name, path in staged.items()}
+        st.pin("conform_orders", self._read_staged(staged["orders"]))
+        staged.update(store.stage({"payments": st.conform_payments}))
+        loaded = {name: self._read_staged(path) for name, path in staged.items()}
         K.raise_on_violations(
             K.integrity_violations(loaded["customers"], loaded["orders"], loaded["payments"], loaded["customer_profile"])
         )
         store.commit(staged)
-        for name in staged:
+        for name in ("customers", "customer_profile", "orders", "payments", "fx_rates_daily"):
             self.counts.append(("conformed", name, store.written_rows[name]))
         rejects = K.rejected_orphans(
             K.first_orders(st.clean_orders).join(loaded["orders"].select("_seq"), "_seq", "left_anti"),
