@@ -18,21 +18,30 @@ LAYERS = ("raw", "cleaned", "quarantine", "conformed", "warehouse", "audit")
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir`` (or the context's checkpoint dir)."""
+    """The shared folder of this application.
+
+    In order: ``spark.checkpoint.dir``; the folder given to ``setCheckpointDir`` (Spark adds a
+    per-application sub-folder, which is left out); a folder under the session's table
+    warehouse (``spark.sql.warehouse.dir``).
+    """
     folder = spark.conf.get("spark.checkpoint.dir", None)
     if not folder:
-        folder = spark.sparkContext.getCheckpointDir()
+        current = spark.sparkContext.getCheckpointDir()
+        if current:
+            folder = current.rstrip("/").rsplit("/", 1)[0]
+    if not folder:
+        warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
+        if warehouse:
+            folder = warehouse.rstrip("/") + "/martforge-work"
     if not folder:
-        raise ValueError(
-            "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
-        )
+        raise ValueError("spark.checkpoint.dir is not set; point it at a folder every executor can reach")
     return folder.rstrip("/")
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Make ``DataFrame.checkpoint()`` write to the shared folder as well."""
+    """Make ``DataFrame.checkpoint()`` write under the shared folder as well."""
     if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(shared_folder(spark) + "/rdd-checkpoints")
+        spark.sparkContext.setCheckpointDir(shared_folder(spark))
 
 
 def workspace(spark: SparkSession, source_dir: str, name: str = "daily") -> str:

@@ -21,8 +21,8 @@ def spark():
     session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
     # Tests run on one machine: use a fresh scratch folder when the session names none.
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    if not session.conf.get("spark.checkpoint.dir", None) and not session.sparkContext.getCheckpointDir():
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="run-", dir="/tmp"))
     yield session
 
 
@@ -31,11 +31,3 @@ def data_dir() -> str:
     if "TEST_DATA_DIR" not in os.environ:
         pytest.fail("set TEST_DATA_DIR to the folder holding sf0.001, sf0.01 and sf0.1")
     return os.environ["TEST_DATA_DIR"]
-
-
-@pytest.fixture(scope="session")
-def scratch(spark) -> str:
-    """A folder of this test session under the shared folder."""
-    from martforge.sources.workspace import shared_folder
-
-    return tempfile.mkdtemp(prefix="tests-", dir=shared_folder(spark)) if shared_folder(spark).startswith("/") else shared_folder(spark) + "/tests"
