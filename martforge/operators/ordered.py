@@ -73,10 +73,3 @@ def running_max_before(
         name, F.greatest(F.col("__local"), F.col("__carry"))
     )
     return out.drop("__bucket", "__local", "__carry")
-
-
-def bucket_count_bound(max_buckets: int = MAX_BUCKETS) -> int:
-    """Rows in the per-bucket side table never exceed this."""
-    return max_buckets + 1
-
-

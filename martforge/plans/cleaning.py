@@ -14,7 +14,7 @@ from martforge.functions.dates import ORDER_DATE_LAYOUTS, at_midnight, parse_mix
 from martforge.functions.series import is_spike
 from martforge.operators.dedup import keep_first, keep_first_by_priority
 from martforge.operators.history import flag_master_mismatch, next_start, overlaps
-from martforge.operators.quality import drop_blank_rows, require_columns
+from martforge.operators.quality import drop_blank_rows, quarantine_rows, require_columns
 from martforge.operators.timeseries import calendar_grid, fill_from_neighbours, rolling_median
 from martforge.schemas import MONEY, RATE
 
@@ -86,7 +86,7 @@ def fx_with_spike_flags(best: DataFrame, rows: int = 7, threshold: float = 0.5)
 
 def fx_spikes(flagged: DataFrame) -> DataFrame:
     """Quarantine copy of the spikes, with the original rate and the median that flagged it."""
-    return flagged.where("__spike").select(*FX_COLUMNS, "rolling_median", F.lit(FX_SPIKE).alias("issue"))
+    return quarantine_rows(flagged.select(*FX_COLUMNS, "rolling_median", "__spike"), F.col("__spike"), FX_SPIKE).drop("__spike")
 
 
 def repaired_fx_rates(flagged: DataFrame) -> DataFrame:
@@ -121,7 +121,7 @@ def country_flags(profiles: DataFrame, master: DataFrame) -> DataFrame:
 
 
 def country_mismatches(flagged: DataFrame) -> DataFrame:
-    return flagged.where("__mismatch").select(*PROFILE_COLUMNS, F.lit(INCONSISTENT_COUNTRY).alias("issue"))
+    return quarantine_rows(flagged.select(*PROFILE_COLUMNS, "__mismatch"), F.col("__mismatch"), INCONSISTENT_COUNTRY).drop("__mismatch")
 
 
 def reconciled_profiles(flagged: DataFrame) -> DataFrame:
@@ -137,9 +137,8 @@ def overlap_flags(reconciled: DataFrame) -> DataFrame:
 
 
 def overlap_quarantine(flagged: DataFrame) -> DataFrame:
-    return flagged.where("__overlap").select(
-        *PROFILE_COLUMNS, "next_effective_from", F.lit(OVERLAPPING_SCD2).alias("issue")
-    )
+    rows = flagged.select(*PROFILE_COLUMNS, "next_effective_from", "__overlap")
+    return quarantine_rows(rows, F.col("__overlap"), OVERLAPPING_SCD2).drop("__overlap")
 
 
 def repaired_profiles(flagged: DataFrame) -> DataFrame:
