@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from martforge.jobs.common import publish, read_fact, stages
+from martforge.operators.integrity import duplicate_keys, missing_parents, null_keys
 from martforge.plans import conforming as K
 from martforge.plans import reports as R
 from martforge.plans.warehouse import for_month_folders
@@ -78,17 +79,14 @@ def repair_profile_overlaps(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 # conformed ------------------------------------------------------------------------------
-def _check(violations: DataFrame, table: str) -> None:
-    from pyspark.sql import functions as F
-
-    K.raise_on_violations(violations.where(F.col("table_name") == table))
-
-
 def conform_customers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Keyed customer table; a duplicate or null id fails the load."""
     st = stages(spark, source_dir)
-    _check(st.integrity_violations, "customers")
-    return publish(spark, source_dir, "conformed", {"customers": st.conform_customers})["customers"]
+    customers = st.conform_customers
+    K.raise_on_violations(
+        duplicate_keys(customers, "customers", "customer_id").unionByName(null_keys(customers, "customers", "customer_id"))
+    )
+    return publish(spark, source_dir, "conformed", {"customers": customers})["customers"]
 
 
 def conform_orders(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -106,7 +104,12 @@ def conform_payments(spark: SparkSession, source_dir: str) -> DataFrame:
 def conform_profiles(spark: SparkSession, source_dir: str) -> DataFrame:
     """Profile history with a dense ``profile_id``; an unknown customer fails the load."""
     st = stages(spark, source_dir)
-    _check(st.integrity_violations, "customer_profile")
+    history = st.repair_profile_overlaps
+    K.raise_on_violations(
+        null_keys(history, "customer_profile", "customer_id").unionByName(
+            missing_parents(history, "customer_profile", "customer_id", st.conform_customers, "customer_id")
+        )
+    )
     return publish(spark, source_dir, "conformed", {"customer_profile": st.conform_profiles})["customer_profile"]
 
 
