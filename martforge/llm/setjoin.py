@@ -21,7 +21,7 @@ from martforge.llm.storage import stored
 from martforge.llm.words import mix, shingles, words_of
 
 #: Cells of the count vector that bounds how much two sets differ.
-SKETCH = 128
+SKETCH = 512
 #: Most sets of a bucket that one task compares with as many others.
 BLOCK = 2048
 
@@ -79,17 +79,21 @@ def _signatures(size: int, scheme: PartEnum) -> Callable:
 def _elements(size: int) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows, key, _, sizes in _sets(batch.column(1), size):
+            for _, key, text, sizes in _sets(batch.column(0), size):
                 ends = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
                 lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(key.view(np.int64)))
-                yield pa.RecordBatch.from_arrays([batch.column(0)[rows], lists], ["set", "elements"])
+                yield pa.RecordBatch.from_arrays([pa.array(_set_keys(key, text, sizes)), lists], ["set", "elements"])
 
     return run
 
 
-def _may_link(a: np.ndarray, b: np.ndarray, size_a: np.ndarray, size_b: np.ndarray, percent: int) -> np.ndarray:
-    """False where the count vectors prove that two sets are less similar than ``percent``."""
-    apart = np.abs(a.astype(np.int16) - b.astype(np.int16)).sum(-1, dtype=np.int64)
+def _apart_by(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """A lower bound of the number of elements that only one of two sets has."""
+    return np.abs(a.astype(np.int16) - b.astype(np.int16)).sum(-1, dtype=np.int64)
+
+
+def _may_link(apart: np.ndarray, size_a: np.ndarray, size_b: np.ndarray, percent: int) -> np.ndarray:
+    """False where ``apart`` proves that two sets are less similar than ``percent``."""
     return apart * (100 + percent) <= (100 - percent) * (size_a + size_b)
 
 
@@ -101,26 +105,37 @@ def _close_pairs(percent: int) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sizes = [batch.column(n).to_numpy() for n in ("n_a", "n_b")]
-            keep = _may_link(_vectors(batch.column("sketch_a")), _vectors(batch.column("sketch_b")), *sizes, percent)
+            apart = _apart_by(_vectors(batch.column("sketch_a")), _vectors(batch.column("sketch_b")))
+            keep = _may_link(apart, *sizes, percent)
             yield batch.select(["a", "b"]).filter(pa.array(keep))
 
     return run
 
 
-def _block_pairs(percent: int) -> Callable:
-    """Pairs of one bucket's two blocks that lie in different components and may be linked."""
+def _block_pairs(percent: int, closest: bool) -> Callable:
+    """Pairs of one bucket's two blocks that lie in different components and may be linked.
+
+    With ``closest`` only the most promising pair of any two components is returned.
+    """
 
     def run(_: tuple, table: pa.Table) -> pa.Table:
         key, root, n, side = (table.column(c).to_numpy() for c in ("set", "root", "n_shingles", "side"))
         sketch = _vectors(table.column("sketch"))
         one, two = np.flatnonzero(side <= 0), np.flatnonzero(side >= 0)
-        found = [np.zeros((0, 2), np.int64)]
+        found = [np.zeros((0, 3), np.int64)]
         for i in one:
             j = two[(root[two] != root[i]) & ((side[two] > 0) | (key[two] > key[i]))]
-            j = j[_may_link(sketch[j], sketch[i], n[j], n[i], percent)]
-            found.append(np.stack([np.full(len(j), key[i]), key[j]], 1))
-        pairs = np.concatenate(found)
-        return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
+            apart = _apart_by(sketch[j], sketch[i])
+            near = _may_link(apart, n[j], n[i], percent)
+            found.append(np.stack([np.full(near.sum(), i), j[near], apart[near]], 1))
+        a, b, apart = np.concatenate(found).T
+        if closest:
+            low, high = np.minimum(root[a], root[b]), np.maximum(root[a], root[b])
+            order = np.lexsort((apart, high, low))
+            new = np.ones(len(order), bool)
+            new[1:] = (np.diff(low[order]) != 0) | (np.diff(high[order]) != 0)
+            a, b = a[order[new]], b[order[new]]
+        return pa.table({"a": key[a], "b": key[b]})
 
     return run
 
@@ -132,7 +147,8 @@ def _links(pairs: DataFrame, sets: DataFrame, docs: DataFrame, size: int, percen
     """The pairs whose whole sets reach the similarity."""
     pairs = stored(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
     needed = pairs.select(F.col("a").alias("set")).union(pairs.select("b")).distinct()
-    texts = docs.join(stored(sets.join(needed, "set").select("id", "set")), "id").select("set", "text")
+    # One document of each set; the ids alone are few enough to reach the texts without moving them.
+    texts = docs.join(stored(sets.join(needed, "set").select("id")), "id", "left_semi").select("text")
     elements = stored(texts.mapInArrow(_elements(size), "set long, elements array<long>").dropDuplicates(["set"]))
     for side in ("a", "b"):
         pairs = pairs.join(elements.select(F.col("set").alias(side), F.col("elements").alias(f"in_{side}")), side)
@@ -141,7 +157,7 @@ def _links(pairs: DataFrame, sets: DataFrame, docs: DataFrame, size: int, percen
     return pairs.where(100 * shared >= percent * union).select("a", "b")
 
 
-def _apart(buckets: DataFrame, sets: DataFrame, roots: DataFrame, percent: int) -> DataFrame:
+def _apart(buckets: DataFrame, sets: DataFrame, roots: DataFrame, percent: int, closest: bool) -> DataFrame:
     """Pairs within a bucket that are not tied together yet and may be linked."""
     placed = buckets.join(roots.withColumnRenamed("node", "set"), "set", "left").withColumn("root", F.coalesce("root", "set"))
     mixed = placed.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.count(F.lit(1)).alias("n"))
@@ -154,7 +170,7 @@ def _apart(buckets: DataFrame, sets: DataFrame, roots: DataFrame, percent: int)
         F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"),
         F.signum(F.col("own") - F.col("other")).cast("int").alias("side"),
     )
-    return member.groupBy("bucket", "i", "j").applyInArrow(_block_pairs(percent), _PAIR)
+    return member.groupBy("bucket", "i", "j").applyInArrow(_block_pairs(percent, closest), _PAIR)
 
 
 def _buckets(signed: DataFrame) -> DataFrame:
@@ -187,10 +203,12 @@ def similar_documents(
     for side in ("a", "b"):
         named = sets.select(F.col("set").alias(side), F.col("n_shingles").alias(f"n_{side}"), F.col("sketch").alias(f"sketch_{side}"))
         hubs = hubs.join(named, side)
-    links = _links(hubs.mapInArrow(_close_pairs(percent), _PAIR), sets, docs, words, percent)
-    links = stored(links)
-    rest = _links(_apart(buckets, sets, components(links), percent), sets, docs, words, percent)
-    roots = components(links.union(rest))
+    links = stored(_links(hubs.mapInArrow(_close_pairs(percent), _PAIR), sets, docs, words, percent))
+    # Joining the nearest components first leaves few pairs for the last, complete comparison.
+    for closest in (True, False):
+        roots = components(links)
+        links = links.union(stored(_links(_apart(buckets, sets, roots, percent, closest), sets, docs, words, percent)))
+    roots = components(links)
 
     placed = described.join(roots.withColumnRenamed("node", "set"), "set", "left").withColumn("root", F.coalesce("root", "set"))
     least = placed.where("root is not null").groupBy("root").agg(F.min("id").alias("least"))
