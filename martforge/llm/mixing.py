@@ -53,7 +53,11 @@ class Mix:
 
 
 def _plan(sized: DataFrame, seed: int) -> Mix:
-    """The mix of ``sized (at, source, size)``, where ``at`` tells rows apart."""
+    """The mix of ``sized (at, key, source, size)``.
+
+    ``at`` tells rows apart. ``key`` depends only on what a row holds and puts a source's rows in order,
+    so the mix is the same wherever the rows are stored.
+    """
     order = Window.orderBy(F.col("source").asc_nulls_last())
     sources = sized.groupBy("source").agg(F.sum("size").alias("source_size")).withColumn("rank", F.row_number().over(order) - 1)
     sources = _targets(sources.withColumn("weight", F.col("rank") % 3 + 1))
@@ -88,12 +92,12 @@ def _plan(sized: DataFrame, seed: int) -> Mix:
 
     runs = 1 + sized.count() // RUN
     placed = sized.join(sources.select("source", "rank", "source_size", "target"), sized["source"].eqNullSafe(sources["source"])).drop("source")
-    placed = placed.withColumn("run", F.pmod(F.xxhash64("at"), F.lit(runs)))
+    placed = placed.withColumn("run", F.pmod(F.col("key"), F.lit(runs)))
     starts = placed.groupBy("rank", "run").agg(F.sum("size").alias("words"))
     starts = starts.withColumn("start", F.sum("words").over(Window.partitionBy("rank").orderBy("run")) - F.col("words")).drop("words")
-    within = F.sum("size").over(Window.partitionBy("rank", "run").orderBy("at").rowsBetween(Window.unboundedPreceding, -1))
+    within = F.sum("size").over(Window.partitionBy("rank", "run").orderBy("key", "at").rowsBetween(Window.unboundedPreceding, -1))
     placed = placed.withColumn("within", F.coalesce(within, F.lit(0))).join(starts, ["rank", "run"])
-    placed = placed.withColumn("start", F.col("start") + F.col("within")).drop("within", "run")
+    placed = placed.withColumn("start", F.col("start") + F.col("within")).drop("within", "run", "key")
 
     end = F.col("start") + F.col("size")
     pieces = placed.where("size > 0").withColumn("block", F.explode(F.sequence(F.floor(F.col("start") / BLOCK), F.floor((end - 1) / BLOCK))))
@@ -119,9 +123,9 @@ def mix_report(
     for every row; ``taken`` counts repeats and is 0 for a text that is null or holds no word. The same
     rows and seed give the same mix.
     """
-    sized = _numbered(docs, text_column, source_column).select(F.col(id_column).alias("id"), F.col("_source").alias("source"), F.col("_size").alias("size"))
+    sized = _numbered(docs, text_column, source_column).select(F.col(id_column).alias("id"), F.xxhash64(F.col(id_column), F.col(text_column)).alias("key"), F.col("_source").alias("source"), F.col("_size").alias("size"))
     sized = stored(sized).withColumn("at", F.monotonically_increasing_id())
-    mix = _plan(sized.select("at", "source", "size"), seed)
+    mix = _plan(sized.select("at", "key", "source", "size"), seed)
     taken = mix.blocks.groupBy("at").agg(F.sum(F.col("words") * F.col("times")).alias("taken"))
     out = sized.select("at", "id").join(mix.documents, "at").join(taken, "at", "left")
     return out.select(F.col("id").alias(id_column), "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"))
@@ -134,7 +138,9 @@ def mix_documents(docs: DataFrame, text_column: str = "text", source_column: str
     second those taken at least twice, and so on. ``n_chars``, if there is one, follows the text.
     """
     kept = stored(_numbered(docs, text_column, source_column)).withColumn("_at", F.monotonically_increasing_id())
-    blocks = _plan(kept.select(F.col("_at").alias("at"), F.col("_source").alias("source"), F.col("_size").alias("size")), seed).blocks
+    key = F.xxhash64(*(c for c, kind in docs.dtypes if "map<" not in kind and "variant" not in kind))
+    sized = kept.select(F.col("_at").alias("at"), key.alias("key"), F.col("_source").alias("source"), F.col("_size").alias("size"))
+    blocks = _plan(sized, seed).blocks
     parts = blocks.groupBy(F.col("at").alias("_at")).agg(F.sort_array(F.collect_list(F.struct("first", "words", "times"))).alias("_parts"))
     rows = kept.join(parts, "_at").withColumn("_lap", F.explode(F.sequence(F.lit(1).cast("long"), F.array_max(F.col("_parts.times")))))
     rows = rows.withColumn("_words", F.regexp_extract_all(F.col(text_column), F.lit(SPACED_WORD), F.lit(0)))

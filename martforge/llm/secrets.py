@@ -36,6 +36,8 @@ _SYMBOLS = {c: i + 1 for i, c in enumerate(string.ascii_letters + string.digits
 LEAST_LOG_ODDS = 20.0
 #: Documents whose words serve as samples of ordinary identifiers.
 SAMPLE_DOCUMENTS = 2000
+#: Weight of a character's own frequency where it hasn't been seen after another one.
+_PRIOR = 10.0
 
 
 def random_samples(n: int = 20_000, seed: int = 7) -> list[str]:
@@ -49,9 +51,10 @@ def _transitions(samples: list[str]) -> np.ndarray:
     """Log probability of each character after each other one; 0 is the start."""
     size = len(_SYMBOLS) + 1
     codes = np.array([_SYMBOLS.get(c, 0) for c in "\n" + "\n".join(samples)], np.int64)
-    pairs = np.bincount(codes[:-1] * size + codes[1:], minlength=size * size).reshape(size, size) + 0.5
-    pairs[:, 0] = 0
-    return np.log(np.maximum(pairs, 1e-9) / pairs.sum(1, keepdims=True))
+    pairs = np.bincount(codes[:-1] * size + codes[1:], minlength=size * size).reshape(size, size)
+    alone = np.bincount(codes, minlength=size) + 0.5
+    smoothed = pairs + _PRIOR * alone / alone.sum()
+    return np.log(smoothed / smoothed.sum(1, keepdims=True))
 
 
 class RandomStringModel:
