@@ -43,83 +43,20 @@ def valid_at(at: Column, start: Column, end: Column) -> Column:
     return (start <= at) & (end.isNull() | (at < end))
 
 
-HOT_SHARE = 0.001
-HOT_MIN_ROWS = 100_000
-
-
-def hot_keys(
-    facts: DataFrame, key: str, at: str, share: float = HOT_SHARE, min_rows: int = HOT_MIN_ROWS
-) -> DataFrame:
-    """Keys holding more than ``share`` of the fact rows (and more than ``min_rows``), with the
-    first and last ``at`` of their facts (``__lo``, ``__hi``).
-
-    Counting is a partial (map-side) aggregate, so the shuffle carries one row per key per
-    task. At most ``1 / share`` keys qualify, which bounds the result for a broadcast. Any
-    superset of the facts (for example the orders before deduplication) gives usable bounds.
-    """
-    counts = facts.where(F.col(key).isNotNull()).groupBy(key).agg(
-        F.count(F.lit(1)).alias("__n"), F.min(at).alias("__lo"), F.max(at).alias("__hi")
-    )
-    total = counts.select(F.sum("__n")).scalar()
-    cutoff = F.greatest(F.lit(min_rows).cast("double"), total * F.lit(share))
-    return counts.where(F.col("__n") > cutoff).select(key, "__lo", "__hi")
-
-
 def point_in_time_join(
-    facts: DataFrame,
-    history: DataFrame,
-    key: str,
-    at: str,
-    start: str,
-    end: str,
-    columns: list[str],
-    hot: DataFrame | None = None,
-    share: float = HOT_SHARE,
-    min_rows: int = HOT_MIN_ROWS,
+    facts: DataFrame, history: DataFrame, key: str, at: str, start: str, end: str, columns: list[str]
 ) -> DataFrame:
     """Left as-of join: each fact row joins every version of its key valid at ``at``;
     a fact with none gets one row with null ``columns``.
 
-    The join is on (key, bucket) with the validity test as a residual. For most keys the
-    bucket is a constant, so facts and versions meet once per key. A key that holds a large
-    share of the facts (``hot``, by default ``hot_keys(facts, ...)``) is split by calendar
-    month instead: its facts bucket by their month and its versions are repeated for every
-    month they cover within the key's fact span, so one busy key spreads over as many join
-    groups as it has months and no task receives all of it.
+    Facts and versions meet by key, with the validity test as a residual. A key that holds a large
+    share of the facts is split by adaptive execution, which repeats its few versions for each part.
     """
-    bucket = "__pit_bucket"
-    whole = F.lit("1900-01-01").cast("date")
-    hot = hot if hot is not None else hot_keys(facts, key, at, share, min_rows)
-    hot = F.broadcast(
-        hot.select(
-            key,
-            F.lit(True).alias("__hot"),
-            F.trunc(F.col("__lo"), "month").alias("__lo_m"),
-            F.trunc(F.col("__hi"), "month").alias("__hi_m"),
-        )
-    )
     h = history.select(
         F.col(key).alias("__h_key"),
         F.col(start).alias("__h_start"),
         F.col(end).alias("__h_end"),
         *[F.col(c).alias(f"__h_{c}") for c in columns],
     ).where(F.col("__h_key").isNotNull() & F.col("__h_start").isNotNull())
-    h = h.join(hot.withColumnRenamed(key, "__h_key"), "__h_key", "left")
-    # least() skips nulls, so an open version runs to the key's last fact month.
-    first_m = F.greatest(F.trunc("__h_start", "month"), F.col("__lo_m"))
-    last_m = F.least(F.trunc("__h_end", "month"), F.col("__hi_m"))
-    months = F.when(
-        first_m <= last_m, F.sequence(first_m, last_m, F.expr("interval 1 month"))
-    ).otherwise(F.array().cast("array<date>"))
-    h = h.withColumn(bucket, F.explode(F.when(F.col("__hot"), months).otherwise(F.array(whole))))
-    h = h.drop("__hot", "__lo_m", "__hi_m")
-    f = facts.join(hot.select(key, "__hot"), key, "left")
-    f = f.withColumn(bucket, F.when(F.col("__hot"), F.trunc(F.col(at), "month")).otherwise(whole)).drop("__hot")
-    cond = (
-        (f[key] == h["__h_key"])
-        & (f[bucket] == h[bucket])
-        & valid_at(f[at], h["__h_start"], h["__h_end"])
-    )
-    joined = f.join(h, cond, "left")
-    keep = [F.col(c) for c in facts.columns] + [F.col(f"__h_{c}").alias(c) for c in columns]
-    return joined.select(keep)
+    joined = facts.join(h, (facts[key] == h["__h_key"]) & valid_at(facts[at], h["__h_start"], h["__h_end"]), "left")
+    return joined.select([F.col(c) for c in facts.columns] + [F.col(f"__h_{c}").alias(c) for c in columns])

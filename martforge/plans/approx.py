@@ -10,6 +10,8 @@ from martforge.schemas import MONEY
 
 # HLL sketch size: 2^14 registers keeps the relative standard error near 0.8%.
 HLL_LG_K = 14
+# Estimates under this are replaced by exact counts; it leaves room for the error at 100.
+EXACT_BELOW = 120
 # percentile_approx accuracy: rank error at most 1/10000 of the group size.
 QUANTILE_ACCURACY = 10000
 
@@ -19,7 +21,8 @@ def daily_distinct_customers(orders: DataFrame, lg_k: int = HLL_LG_K) -> DataFra
 
     Day sketches are built once (partial aggregation keeps one sketch per day per task) and
     the month figures merge the day sketches, so the orders are scanned once and no
-    customer set is ever gathered. Small counts are exact in the sketch's list mode.
+    customer set is ever gathered. Periods estimated at fewer than ``EXACT_BELOW`` customers are
+    counted again exactly.
     """
     by_day = orders.groupBy(F.to_date("order_date").alias("__day")).agg(
         F.hll_sketch_agg("customer_id", lg_k).alias("__sketch"), F.count(F.lit(1)).alias("__orders")
@@ -38,7 +41,16 @@ def daily_distinct_customers(orders: DataFrame, lg_k: int = HLL_LG_K) -> DataFra
         F.hll_sketch_estimate("__sketch").cast("long").alias("customers"),
         F.col("__orders").cast("long").alias("orders"),
     )
-    return days.unionByName(months)
+    found = days.unionByName(months)
+    few = found.where(F.col("customers") < EXACT_BELOW).select("grain", "period")
+    periods = F.array(
+        F.struct(F.lit("day").alias("grain"), F.date_format("order_date", "yyyy-MM-dd").alias("period")),
+        F.struct(F.lit("month").alias("grain"), month_key(F.to_date("order_date")).alias("period")),
+    )
+    seen = orders.select("customer_id", F.explode(periods).alias("p")).select("p.*", "customer_id").join(few, ["grain", "period"])
+    exact = seen.distinct().groupBy("grain", "period").agg(F.count("customer_id").alias("__exact"))
+    found = found.join(exact, ["grain", "period"], "left")
+    return found.select("grain", "period", F.coalesce("__exact", "customers").alias("customers"), "orders")
 
 
 def amount_quantiles(orders: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:

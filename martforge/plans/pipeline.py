@@ -14,7 +14,6 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martforge.operators.joins import broadcast_if_small
 from martforge.plans import conforming as K
 from martforge.plans import warehouse as W
 from martforge.plans.stages import Stages
@@ -165,7 +164,6 @@ class DailyRun:
         and the aggregation behind them.
         """
         store = self.store("warehouse")
-        st.pin("fx_rates_daily", broadcast_if_small(st.fx_rates_daily))
         staged = store.stage(
             {FACT_TABLE: W.for_month_folders(st.orders_enriched_fact), "curated_payments_aggregated": st.payments_per_order},
             {FACT_TABLE: ["order_month"]},

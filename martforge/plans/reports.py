@@ -231,7 +231,7 @@ def duplicate_order_conflicts(clean_orders: DataFrame) -> DataFrame:
 def order_lines(orders: DataFrame) -> DataFrame:
     """One row per basket line, in list order (1-based ``line_no``)."""
     lines = orders.select("order_id", F.posexplode("items").alias("__pos", "__item"))
-    value = F.round(F.col("__item.qty").cast("decimal(10,0)") * F.col("__item.unit_price").cast("decimal(30,10)"), 2)
+    value = F.round(F.col("__item.qty").cast("decimal(10,0)") * F.col("__item.unit_price").cast("decimal(27,16)"), 2)
     return lines.select(
         "order_id",
         (F.col("__pos") + 1).cast("int").alias("line_no"),

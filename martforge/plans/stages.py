@@ -12,7 +12,6 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from martforge.operators.joins import broadcast_if_small
 from martforge.plans import cleaning as C
 from martforge.plans import conforming as K
 from martforge.plans import warehouse as W
@@ -150,8 +149,7 @@ class Stages:
             lambda: W.enriched_orders(
                 self.conform_orders,
                 self.repair_profile_overlaps,
-                broadcast_if_small(self.fx_rates_daily),
-                W.busy_customers(self.clean_orders),
+                self.fx_rates_daily,
             ),
         )
 

@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from martforge.operators.joins import broadcast_if_small
 
 SPLIT_SHIFT = 1 << 33  # rows per split stay far below 2^33
 # Stand-in for a quoted empty field while parsing CSV; an unquoted empty field is null.
@@ -44,7 +43,7 @@ def with_load_order(tagged: DataFrame, name: str = "_seq") -> DataFrame:
         "__file", "__block", "__first",
         F.row_number().over(Window.orderBy("__file", "__block")).alias("__split"),
     )
-    out = pos.join(broadcast_if_small(ranked), ["__file", "__block"])
+    out = pos.join(ranked, ["__file", "__block"])
     seq = F.col("__split").cast("long") * F.lit(SPLIT_SHIFT) + (F.col("__pos") - F.col("__first"))
     return out.withColumn(name, seq).drop("__file", "__block", "__pos", "__first", "__split")
 

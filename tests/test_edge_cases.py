@@ -233,18 +233,61 @@ def test_money_helpers_on_zero_rate(spark):
     assert F is not None
 
 
-def test_hot_key_split_gives_the_same_join(spark, data_dir):
-    """The month split used for busy customers must not change the result."""
-    from martforge.jobs.common import stages
+def test_a_busy_customer_is_split_by_adaptive_execution(spark):
+    """One customer with nearly all orders: the plan splits its partition, and no row is lost."""
     from martforge.operators.history import point_in_time_join
 
-    st = stages(spark, f"{data_dir}/sf0.01")
-    orders_df = st.conform_orders.select("order_id", "customer_id", "order_date")
-    args = dict(key="customer_id", at="order_date", start="effective_from", end="effective_to",
-                columns=["segment", "risk_score"])
-    plain = point_in_time_join(orders_df, st.repair_profile_overlaps, **args)
-    split = point_in_time_join(orders_df, st.repair_profile_overlaps, share=0.05, min_rows=10, **args)
-    every = point_in_time_join(orders_df, st.repair_profile_overlaps, share=0.0, min_rows=0, **args)
-    assert plain.exceptAll(split).count() == 0 and split.exceptAll(plain).count() == 0
-    assert plain.exceptAll(every).count() == 0 and every.exceptAll(plain).count() == 0
-    assert plain.count() == split.count() == every.count()
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "32k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+    }
+    before = {k: spark.conf.get(k, None) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        day = F.to_timestamp_ntz(F.lit("2024-01-01"))
+        who = F.when(F.col("id") % 50 == 0, F.concat(F.lit("C"), "id")).otherwise("BUSY")
+        orders = spark.range(0, 60_000, 1, 8).select("id", who.alias("customer_id"), day.alias("order_date"))
+        versions = [("BUSY", "Gold", TS(2023, 1, 1), TS(2024, 6, 1)), ("BUSY", "SMB", TS(2024, 6, 1), None)]
+        history = spark.createDataFrame(versions, "customer_id string, segment string, a timestamp_ntz, b timestamp_ntz")
+        joined = point_in_time_join(orders, history, "customer_id", "order_date", "a", "b", ["segment"])
+        assert {r.segment: r["count"] for r in joined.groupBy("segment").count().collect()} == {"Gold": 58_800, None: 1_200}
+        joined.collect()
+        assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+
+
+def test_a_deviation_of_exactly_half_is_no_spike(spark):
+    from martforge.functions.series import is_spike
+
+    rows = [(0.9, "0.60000", False), (0.9001, "0.60000", True), (0.3, "0.60000", False), (0.2999, "0.60000", True), (None, "0.6", False)]
+    df = spark.createDataFrame([(a, Decimal(b), c) for a, b, c in rows], "rate double, median decimal(12,5), want boolean")
+    assert df.where(is_spike(F.col("rate"), F.col("median")) != F.col("want")).count() == 0
+
+
+def test_a_line_value_is_rounded_once(spark):
+    from martforge.plans.reports import order_lines
+
+    items = "array<struct<sku:string, qty:int, unit_price:double>>"
+    df = spark.createDataFrame([("O1", [("a", 1, 0.00499999999), ("b", 3, 0.005)])], f"order_id string, items {items}")
+    assert [r.line_value for r in order_lines(df).orderBy("line_no").collect()] == [Decimal("0.00"), Decimal("0.02")]
+
+
+def test_an_oversized_usd_amount_is_null(spark):
+    df = spark.createDataFrame([(Decimal("9999999999999999.99"), Decimal("0.0001"))], "a decimal(18,2), r decimal(12,4)")
+    assert df.select(convert_currency("a", "r").alias("x")).first().x is None
+
+
+def test_small_distinct_counts_are_exact(spark):
+    """Many days of 99 customers each: sketches alone miss some of them."""
+    from martforge.plans.approx import daily_distinct_customers
+
+    day = F.date_add(F.lit("2000-01-01").cast("date"), F.floor(F.col("id") / 99).cast("int"))
+    orders = spark.range(99 * 3000).select(day.cast("timestamp_ntz").alias("order_date"), F.concat(F.lit("C"), "id").alias("customer_id"))
+    days = daily_distinct_customers(orders).where("grain = 'day'")
+    assert [tuple(r) for r in days.select("customers").distinct().collect()] == [(99,)] and days.count() == 3000
