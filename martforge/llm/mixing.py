@@ -79,7 +79,9 @@ def _plan(sized: DataFrame, seed: int) -> Mix:
 
     shards = shards.withColumn("n", drawn_below(F.col("upper")) - drawn_below(F.col("upper") - F.col("draws")))
     before = F.sum("n").over(Window.partitionBy("rank").orderBy("shard")) - F.col("n")
-    slots = shards.withColumn("before", before).where("n > 0").select(
+    # Few rows turn into very many here, so they are dealt out first, and the result isn't broadcast.
+    tasks = int(sized.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    slots = shards.withColumn("before", before).where("n > 0").repartition(tasks, "rank", "shard").select(
         "rank", "blocks", F.explode(F.sequence("before", F.col("before") + F.col("n") - 1)).alias("slot")
     )
     slots = slots.where(F.col("slot") < MOST_REPEATS * F.col("blocks"))
@@ -103,7 +105,7 @@ def _plan(sized: DataFrame, seed: int) -> Mix:
     pieces = placed.where("size > 0").withColumn("block", F.explode(F.sequence(F.floor(F.col("start") / BLOCK), F.floor((end - 1) / BLOCK))))
     first = F.greatest(F.col("block") * BLOCK, F.col("start")) - F.col("start")
     last = F.least((F.col("block") + 1) * BLOCK, end) - F.col("start")
-    pieces = pieces.join(taken, ["rank", "block"]).select("at", first.alias("first"), (last - first).alias("words"), "times")
+    pieces = pieces.join(taken.hint("merge"), ["rank", "block"]).select("at", first.alias("first"), (last - first).alias("words"), "times")
     return Mix(placed.select("at", "size", "source_size", "target"), pieces)
 
 
