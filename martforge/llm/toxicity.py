@@ -7,7 +7,7 @@ nothing either way. What remains of a pair of models is a table of log-likelihoo
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -27,6 +27,11 @@ LEAST_TEXTS = 6
 #: The log-likelihoods are compared over so many of a text's most telling words.
 TELLING = 3
 PREDICT_FROM = 0.7
+#: Labelled texts fall into two halves, each with ordinary and toxic ones.
+GROUPS = ("first_ordinary", "first_toxic", "second_ordinary", "second_toxic")
+#: Groups that a model is fitted on: the first half, the second half, or all.
+HALVES = ((0, 1), (2, 3), (0, 1, 2, 3))
+CONTINUED = ("continued_first", "continued_second", "continued")
 
 
 def _before(words: Words) -> np.ndarray:
@@ -58,54 +63,107 @@ class _Table:
         return np.where(known, self.values[at], 0.0), known
 
 
-def _texts_with(key: np.ndarray, text: np.ndarray, toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct keys, in how many texts of each class (toxic, ordinary) they occur, and an index of each."""
-    order = np.lexsort((text, key))
-    k, t = key[order], text[order]
-    new = np.ones(len(k), bool)
-    new[1:] = (k[1:] != k[:-1]) | (t[1:] != t[:-1])
-    keys, at = np.unique(k[new], return_inverse=True)
-    side = toxic[t[new]]
-    counts = np.stack([np.bincount(at, weights=side == c, minlength=len(keys)) for c in (1, 0)])
-    first = np.searchsorted(k, keys)
-    return keys, counts, order[first]
+def _count_expressions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """In how many texts of each group a word, or a word after another one, occurs; words have no ``before``."""
+    for batch in batches:
+        for words in words_of(batch.column("text"), lower=True, bare=True):
+            group = batch.column("group")[words.rows].to_numpy()
+            for before in (None, _before(words)):
+                key = words.key if before is None else _pair(before, words.key)
+                order = np.lexsort((words.text, key))
+                k, text = key[order], words.text[order]
+                new = np.ones(len(k), bool)
+                new[1:] = (k[1:] != k[:-1]) | (text[1:] != text[:-1])
+                k, at, of = k[new], order[new], group[text[new]]
+                start = np.flatnonzero(np.concatenate([[True], k[1:] != k[:-1]])[: len(k)])
+                counts = [np.add.reduceat((of == g).astype(np.int64), start) if len(start) else of for g in range(len(GROUPS))]
+                held = pa.nulls(len(start), pa.int64()) if before is None else pa.array(before[at[start]].view(np.int64))
+                columns = [held, pa.array(words.key[at[start]].view(np.int64)), *map(pa.array, counts)]
+                yield pa.RecordBatch.from_arrays(columns, ["before", "word", *GROUPS])
+
+
+@dataclass
+class Expressions:
+    """What the models need to know of the labelled texts; rare words and pairs are only in the totals.
+
+    ``texts`` and ``totals`` hold a number for each of ``GROUPS``: its texts, and its distinct words
+    summed over them. ``continued`` counts distinct word pairs in either half, and in both together.
+    """
+
+    texts: np.ndarray
+    totals: np.ndarray
+    continued: np.ndarray
+    words: pa.Table
+    pairs: pa.Table
+
+
+def _columns(table: pa.Table, names: Iterable[str]) -> np.ndarray:
+    return np.stack([table.column(n).to_numpy().astype(np.float64) for n in names])
+
+
+def count_expressions(texts: DataFrame) -> Expressions:
+    """Counts over ``texts (text, group)``; only words and pairs that aren't rare reach the driver."""
+    sums = [F.coalesce(F.sum(g), F.lit(0)).alias(g) for g in GROUPS]
+    rows = texts.mapInArrow(_count_expressions, "before long, word long, " + ", ".join(f"{g} long" for g in GROUPS))
+    counts = stored(rows.groupBy("before", "word").agg(*sums))
+    words, pairs = counts.where("before is null").drop("before"), counts.where("before is not null")
+
+    held = {r.group: r["count"] for r in texts.groupBy("group").count().collect()}
+    sizes = np.array([held.get(g, 0) for g in range(len(GROUPS))], float)
+    least = min(_rare(sizes[list(x)].sum()) for x in HALVES)
+    often = sum(F.col(g) for g in GROUPS) >= float(least)
+    in_half = [F.count_if(sum(F.col(GROUPS[g]) for g in half) > 0).alias(name) for name, half in zip(CONTINUED, HALVES)]
+    follows = pairs.groupBy("word").agg(*in_half)
+    history = pairs.groupBy("before").agg(*(F.sum(g).alias(f"seen_{g}") for g in GROUPS))
+    return Expressions(
+        sizes,
+        np.array(words.agg(*sums).first(), float),
+        np.array(pairs.agg(*in_half).first(), float),
+        words.where(often).join(follows, "word").toArrow(),
+        pairs.where(often).join(history, "before").toArrow(),
+    )
+
+
+def _rare(texts: float) -> float:
+    return max(LEAST_TEXTS, RARE_SHARE * texts)
 
 
 class ClassRatio:
     """Log-likelihood ratio, toxic against ordinary, of each word of a text given the word before."""
 
-    def __init__(self, texts: list[str], toxic: np.ndarray):
-        texts, first = np.unique(np.array(texts, object), return_index=True)
-        toxic = np.asarray(toxic)[first]
-        parts = list(words_of(pa.array(texts.tolist(), pa.string()), lower=True, bare=True))
-        word = np.concatenate([np.zeros(0, np.uint64), *(w.key for w in parts)])
-        before = np.concatenate([np.zeros(0, np.uint64), *map(_before, parts)])
-        text = np.concatenate([np.zeros(0, np.int64), *(w.text + w.rows.start for w in parts)])
-        rare = max(LEAST_TEXTS, RARE_SHARE * len(texts))
-
-        words, counts, _ = _texts_with(word, text, toxic)
-        pairs, pair_counts, at = _texts_with(_pair(before, word), text, toxic)
-        continuations = np.bincount(np.searchsorted(words, word[at]), minlength=len(words))
+    def __init__(self, known: Expressions, part: int):
+        """Fitted on the texts of ``HALVES[part]``."""
+
+        def by_class(values: np.ndarray) -> np.ndarray:
+            """Toxic and ordinary sums of the chosen groups."""
+            return np.stack([sum(values[g] for g in HALVES[part] if g % 2 == c) for c in (1, 0)])
+
+        rare = _rare(known.texts[list(HALVES[part])].sum())
+        counts, total = by_class(_columns(known.words, GROUPS)), np.maximum(by_class(known.totals), 1)[:, None]
         common = counts.sum(0) >= rare
-        kept = np.where(common, np.maximum(counts - DISCOUNT, 0), 0)
-        total = np.maximum(counts.sum(1, keepdims=True), 1)
-        backoff = 1 - kept.sum(1, keepdims=True) / total
-        shared = continuations / max(continuations.sum(), 1)
-        chance = kept / total + np.maximum(backoff, 1e-6) * shared
-        self.word = _Table(words[common], np.log(chance[0] / chance[1])[common])
-        self.unseen = float(np.log(np.maximum(backoff[0], 1e-6) / np.maximum(backoff[1], 1e-6))[0])
-
-        history, of = np.unique(before[at], return_inverse=True)
-        seen = np.stack([np.bincount(of, weights=x, minlength=len(history)) for x in pair_counts])
+        words = known.words.column("word").to_numpy().view(np.uint64)[common]
+        order = np.argsort(words)
+        words, counts = words[order], counts[:, common][:, order]
+        kept = np.maximum(counts - DISCOUNT, 0)
+        backoff = np.maximum(1 - kept.sum(1, keepdims=True) / total, 1e-6)
+        shared = _columns(known.words, [CONTINUED[part]])[0][common][order] / max(known.continued[part], 1)
+        chance = kept / total + backoff * shared
+        self.word = _Table(words, np.log(chance[0] / chance[1]))
+        self.unseen = float(np.log(backoff[0] / backoff[1])[0])
+
+        pair_counts = by_class(_columns(known.pairs, GROUPS))
         often = pair_counts.sum(0) >= rare
-        pairs, of, at = pairs[often], of[often], at[often]
+        before, word = (known.pairs.column(c).to_numpy().view(np.uint64)[often] for c in ("before", "word"))
+        history, first, of = np.unique(before, return_index=True, return_inverse=True)
+        seen = by_class(_columns(known.pairs, [f"seen_{g}" for g in GROUPS]))[:, often][:, first]
         pair_kept = np.maximum(pair_counts[:, often] - DISCOUNT, 0)
         taken = np.stack([np.bincount(of, weights=x, minlength=len(history)) for x in pair_kept])
         rest = (seen - taken + 1) / (seen + 1)
-        told = taken.sum(0) > 0
-        self.history = _Table(history[told], np.log(rest[0] / rest[1])[told])
-        follows = pair_kept / (seen[:, of] + 1) + rest[:, of] * chance[:, np.searchsorted(words, word[at])]
-        self.pair = _Table(pairs, np.log(follows[0] / follows[1]))
+        self.history = _Table(history, np.log(rest[0] / rest[1]))
+        follows = pair_kept / (seen[:, of] + 1) + rest[:, of] * chance[:, np.searchsorted(words, word)]
+        pairs = _pair(before, word)
+        order = np.argsort(pairs)
+        self.pair = _Table(pairs[order], np.log(follows[0] / follows[1])[order])
 
     def of(self, words: Words) -> np.ndarray:
         before = _before(words)
@@ -135,26 +193,28 @@ def _logistic(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
     return float(weights[0]), float(weights[1])
 
 
+@dataclass
 class ToxicityModel:
-    """Turns a text's log-likelihood ratio into a probability, calibrated on texts it wasn't fitted on."""
-
-    def __init__(self, texts: list[str], toxic: list[int]):
-        toxic = np.array(toxic, np.int64)
-        fold = np.array([hash_of % 2 for hash_of in map(_text_fold, texts)], np.int64)
-        held = np.zeros(len(texts))
-        for side in (0, 1):
-            fit = ClassRatio([t for t, f in zip(texts, fold) if f != side], toxic[fold != side])
-            held[fold == side] = fit.compare(pa.array([t for t, f in zip(texts, fold) if f == side], pa.string()))
-        self.slope, self.intercept = _logistic(held, toxic)
-        self.ratio = ClassRatio(texts, toxic)
+    """Turns a text's log-likelihood ratio into a probability."""
+
+    ratio: ClassRatio
+    slope: float
+    intercept: float
 
     def score(self, column: pa.Array) -> np.ndarray:
         return 1 / (1 + np.exp(-np.clip(self.slope * self.ratio.compare(column) + self.intercept, -30, 30)))
 
 
-def _text_fold(text: str) -> int:
-    """Copies of a text fall into the same half."""
-    return sum(text.encode()) + len(text)
+def _compare_held_out(ratios: tuple[ClassRatio, ClassRatio]) -> Callable:
+    """Each text's ratio by the model that was fitted on the other half, and whether it is toxic."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            group = batch.column("group").to_numpy()
+            first, second = (r.compare(batch.column("text")) for r in ratios)
+            yield pa.RecordBatch.from_arrays([pa.array(np.where(group < 2, second, first)), pa.array(group % 2)], ["ratio", "toxic"])
+
+    return run
 
 
 def fit_toxicity(
@@ -162,13 +222,21 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """A model from the texts that ``labels (id_column, toxic)`` marks; at most ``sample_rows`` labels are used.
 
-    Missing labels are ignored, and a null text is empty. Without any rows all texts score the same.
+    Copies of a text count once, with the label of the least id. Missing labels are ignored, and a null
+    text is empty. Without any rows all texts score the same. The probability is calibrated on either
+    half of the texts with a model fitted on the other half.
     """
     chosen = labels.where(F.col("toxic").isNotNull() & F.col(id_column).isNotNull()).select(F.col(id_column).alias("id"), "toxic")
     chosen = stored(chosen.orderBy(F.xxhash64("id"), "id", "toxic").limit(sample_rows))
-    texts = docs.select(F.col(id_column).alias("id"), F.coalesce(text_column, F.lit("")).alias("text"))
-    rows = sorted(tuple(r) for r in texts.join(chosen, "id").select("id", "text", "toxic").collect())
-    return ToxicityModel([r[1] for r in rows], [r[2] for r in rows])
+    texts = docs.select(F.col(id_column).alias("id"), F.coalesce(text_column, F.lit("")).alias("text")).join(chosen, "id")
+    label = F.min_by("toxic", F.struct("id", "toxic")).cast("int")
+    texts = texts.groupBy("text").agg(label.alias("toxic"))
+    texts = stored(texts.select("text", (F.crc32("text") % 2 * 2 + F.col("toxic")).cast("int").alias("group")))
+
+    known = count_expressions(texts)
+    ratios = ClassRatio(known, 0), ClassRatio(known, 1)
+    held_out = texts.mapInArrow(_compare_held_out(ratios), "ratio double, toxic int").orderBy("ratio", "toxic").toArrow()
+    return ToxicityModel(ClassRatio(known, 2), *_logistic(*_columns(held_out, ["ratio", "toxic"])))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
