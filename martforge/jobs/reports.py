@@ -80,7 +80,7 @@ def order_payment_reconciliation(spark: SparkSession, source_dir: str) -> DataFr
 def customer_exposure(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per customer: orders, USD revenue, unpaid exposure and current risk score."""
     st = stages(spark, source_dir)
-    return R.customer_exposure(st.orders_enriched_fact, st.payments_per_order, st.conform_profiles)
+    return R.customer_exposure(st.orders_in_usd, st.payments_per_order, st.conform_profiles)
 
 
 def monthly_segment_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -108,7 +108,7 @@ def profile_as_of_snapshot(spark: SparkSession, source_dir: str, at: str = "2024
 
 def top_customers_usd(spark: SparkSession, source_dir: str) -> DataFrame:
     """The 100 customers with the most USD revenue."""
-    return R.top_customers_usd(stages(spark, source_dir).orders_enriched_fact)
+    return R.top_customers_usd(stages(spark, source_dir).orders_in_usd)
 
 
 def order_lines(spark: SparkSession, source_dir: str) -> DataFrame:

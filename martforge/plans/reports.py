@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from martforge.functions.dates import month_key
 from martforge.functions.money import unpaid_amount, zero_if_null
-from martforge.operators.dedup import keep_first
 from martforge.operators.ordered import running_max_before
 from martforge.plans.warehouse import HIGH_RISK_CUTOFF, with_exposure
 from martforge.schemas import MONEY, TOTAL
@@ -107,13 +106,9 @@ def monthly_fact_summary(fact: DataFrame) -> DataFrame:
     )
 
 
-def _distinct_orders(fact: DataFrame) -> DataFrame:
-    """One fact row per order id (rows repeated by overlapping history count once)."""
-    return keep_first(fact, ["order_id"], ["order_date"]).select("order_id", "customer_id", "amount", "amount_usd")
-
-
-def customer_exposure(fact: DataFrame, totals: DataFrame, profiles: DataFrame) -> DataFrame:
-    orders = _distinct_orders(fact).join(totals.select("order_id", "total_paid_amount"), "order_id", "left")
+def customer_exposure(orders: DataFrame, totals: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Per customer: orders, USD revenue, unpaid amount and current risk. ``orders`` has one row per order."""
+    orders = orders.join(totals.select("order_id", "total_paid_amount"), "order_id", "left")
     unpaid = unpaid_amount(F.col("amount"), zero_if_null(F.col("total_paid_amount")))
     per_customer = orders.groupBy("customer_id").agg(
         F.count(F.lit(1)).cast("long").alias("orders"),
@@ -128,10 +123,10 @@ def customer_exposure(fact: DataFrame, totals: DataFrame, profiles: DataFrame) -
     )
 
 
-def top_customers_usd(fact: DataFrame, n: int = 100) -> DataFrame:
+def top_customers_usd(orders: DataFrame, n: int = 100) -> DataFrame:
     """The ``n`` customers with the most USD revenue. The ranking sorts only the per-customer
     totals and keeps the first ``n`` per task before merging (a top-k, not a global sort)."""
-    per_customer = _distinct_orders(fact).groupBy("customer_id").agg(
+    per_customer = orders.groupBy("customer_id").agg(
         _sum0("amount_usd").alias("revenue_usd"), F.count(F.lit(1)).cast("long").alias("orders")
     )
     top = per_customer.orderBy(F.col("revenue_usd").desc(), F.col("customer_id").asc()).limit(n)

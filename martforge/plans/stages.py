@@ -153,6 +153,11 @@ class Stages:
             ),
         )
 
+    @property
+    def orders_in_usd(self) -> DataFrame:
+        """Orders, each once, with their USD amount: revenue that needs no profile."""
+        return self._get("orders_in_usd", lambda: W.in_usd(self.conform_orders, self.fx_rates_daily))
+
     @property
     def payments_per_order(self) -> DataFrame:
         return self._get("payments_per_order", lambda: W.payment_totals(self.conform_payments))

@@ -30,6 +30,21 @@ NO_SEGMENT = "N/A"
 HIGH_RISK_CUTOFF = 80
 
 
+def in_usd(orders: DataFrame, rates: DataFrame) -> DataFrame:
+    """``orders`` with the USD-based rate of the order's day and currency (1.0000 when absent) as
+    ``fx_rate``, and the converted amount as ``amount_usd``."""
+    usd = rates.where(F.col("base_currency") == BASE_CURRENCY).select(
+        F.col("rate_date").alias("__rate_date"),
+        F.col("quote_currency").alias("__quote"),
+        F.col("fx_rate").alias("__rate"),
+    )
+    cond = (F.to_date(F.col("order_date")) == F.col("__rate_date")) & (F.col("currency") == F.col("__quote"))
+    rate = F.coalesce(F.col("__rate"), F.lit(1).cast(RATE)).cast(RATE)
+    return orders.join(usd, cond, "left").select(
+        *orders.columns, rate.alias("fx_rate"), convert_currency(F.col("amount"), rate).alias("amount_usd")
+    )
+
+
 def enriched_orders(orders: DataFrame, profiles: DataFrame, rates: DataFrame) -> DataFrame:
     """Each order with the profile version valid at its day (midnight), the day's USD-based
     rate for its currency (1.0000 when absent) and its USD amount.
@@ -43,21 +58,7 @@ def enriched_orders(orders: DataFrame, profiles: DataFrame, rates: DataFrame) ->
         end="effective_to",
         columns=["segment", "kyc_status", "risk_score"],
     )
-    usd = rates.where(F.col("base_currency") == BASE_CURRENCY).select(
-        F.col("rate_date").alias("__rate_date"),
-        F.col("quote_currency").alias("__quote"),
-        F.col("fx_rate").alias("__rate"),
-    )
-    cond = (F.to_date(F.col("order_date")) == F.col("__rate_date")) & (F.col("currency") == F.col("__quote"))
-    joined = with_profile.join(usd, cond, "left")
-    rate = F.coalesce(F.col("__rate"), F.lit(1).cast(RATE)).cast(RATE)
-    return joined.select(
-        "order_id", "customer_id", "order_date", "amount", "currency", "status",
-        "segment", "kyc_status", "risk_score",
-        rate.alias("fx_rate"),
-        convert_currency(F.col("amount"), rate).alias("amount_usd"),
-        month_key("order_date").alias("order_month"),
-    )
+    return in_usd(with_profile, rates).withColumn("order_month", month_key("order_date")).select(*FACT_COLUMNS)
 
 
 def for_month_folders(fact: DataFrame) -> DataFrame:

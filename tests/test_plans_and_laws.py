@@ -5,6 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from martforge.jobs import reports
 from martforge.jobs.common import stages
 
 
@@ -32,6 +33,11 @@ def test_scans_read_only_needed_columns(st):
     assert order_scans and all("items" not in line for line in order_scans)
 
 
+def test_customer_revenue_needs_no_profiles(spark, data_dir, st):
+    assert "profile_history" not in _plan(reports.top_customers_usd(spark, f"{data_dir}/sf0.01"))
+    assert st.orders_in_usd.count() == st.conform_orders.count()
+
+
 def test_mart_totals_equal_fact_totals(st):
     mart = st.daily_metrics_mart.agg(F.sum("total_revenue_usd")).first()[0]
     fact = st.orders_enriched_fact.agg(F.sum("amount_usd")).first()[0]
