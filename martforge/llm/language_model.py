@@ -186,8 +186,8 @@ def score_texts(docs: DataFrame, training: Column, id_column: str = "doc_id", te
 
     kind = docs.schema["id"].dataType.simpleString()
     fields = "n_tokens long, n_common long, n_rare long, log_counts double, log_rare double, model double, others array<long>"
-    scored = stored(docs.mapInArrow(_score(vocabulary, tables), f"id {kind}, training boolean, {fields}"))
-    scored = scored.withColumn("at", F.monotonically_increasing_id())
+    scored = docs.mapInArrow(_score(vocabulary, tables), f"id {kind}, training boolean, {fields}")
+    scored = stored(scored.withColumn("at", F.monotonically_increasing_id()))
     rare = scored.select("at", F.explode("others").alias("key")).join(counts, "key")
     rare = rare.groupBy("at").agg(F.count(F.lit(1)).alias("found"), F.sum(F.log10(F.col("n") + 1)).alias("logs"))
     found, logs = F.coalesce("found", F.lit(0)), F.coalesce("logs", F.lit(0.0))

@@ -126,7 +126,7 @@ def mix_report(
     rows and seed give the same mix.
     """
     sized = _numbered(docs, text_column, source_column).select(F.col(id_column).alias("id"), F.xxhash64(F.col(id_column), F.col(text_column)).alias("key"), F.col("_source").alias("source"), F.col("_size").alias("size"))
-    sized = stored(sized).withColumn("at", F.monotonically_increasing_id())
+    sized = stored(sized.withColumn("at", F.monotonically_increasing_id()))
     mix = _plan(sized.select("at", "key", "source", "size"), seed)
     taken = mix.blocks.groupBy("at").agg(F.sum(F.col("words") * F.col("times")).alias("taken"))
     out = sized.select("at", "id").join(mix.documents, "at").join(taken, "at", "left")
@@ -139,7 +139,7 @@ def mix_documents(docs: DataFrame, text_column: str = "text", source_column: str
     A document comes up to three times: the first row has its words in all blocks that are taken, the
     second those taken at least twice, and so on. ``n_chars``, if there is one, follows the text.
     """
-    kept = stored(_numbered(docs, text_column, source_column)).withColumn("_at", F.monotonically_increasing_id())
+    kept = stored(_numbered(docs, text_column, source_column).withColumn("_at", F.monotonically_increasing_id()))
     key = F.xxhash64(*(c for c, kind in docs.dtypes if "map<" not in kind and "variant" not in kind))
     sized = kept.select(F.col("_at").alias("at"), key.alias("key"), F.col("_source").alias("source"), F.col("_size").alias("size"))
     blocks = _plan(sized, seed).blocks

@@ -13,7 +13,8 @@ def stored(df: DataFrame) -> DataFrame:
     """``df`` written to a new folder under ``spark.checkpoint.dir`` and read back.
 
     Later steps read the files instead of computing ``df`` again, also after an executor is lost,
-    and Spark knows the true size when it plans their joins.
+    and Spark knows the true size when it plans their joins. Row numbers belong in ``df``: a scan of
+    the files may be split anew each time, and would number the rows differently.
     """
     folder = f"{shared_folder(df.sparkSession)}/corpus/{uuid.uuid4().hex}"
     df.write.parquet(folder)
