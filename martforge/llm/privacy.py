@@ -25,8 +25,9 @@ _HINTS = {"email": "@", "ip": ".", "card": None, "phone": "+"}
 _BYTE = r"0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})"
 #: Capitalised words can name or place somebody.
 TERM = r"(?<![\p{L}\p{N}])\p{Lu}\p{L}{2,}(?![\p{L}\p{N}])"
-#: Characters before and after an entity, on its line, in which terms count as standing beside it.
-NEAR = 80
+#: Characters before and after an entity in which terms count as standing beside it. They cross line
+#: breaks and cover a contact block, in which name, address, e-mail and phone have lines of their own.
+NEAR = 240
 #: Different surroundings in which a term must meet an entity, and the most bits of uncertainty it may leave.
 LEAST_SURROUNDINGS = 3
 MOST_BITS = 0.5
@@ -93,12 +94,12 @@ def revealing_terms(docs: DataFrame, entities: DataFrame) -> DataFrame:
     The pointwise mutual information of term and entity is compared with the entity's own
     information; the difference is what stays unknown, ``-log2 p(entity | term)``.
     """
-    line = F.concat_ws(" ", F.substring_index("before", "\n", -1), F.substring_index("after", "\n", 1))
+    near = F.concat_ws(" ", "before", "after")
     name = F.when(F.col("kind") == "email", F.lower("match")).otherwise(_digits(F.col("match")))
-    beside = entities.select("id", "key", F.concat_ws(":", "kind", name).alias("entity"), line.alias("line"))
-    beside = beside.withColumn("term", F.explode(F.array_distinct(F.regexp_extract_all("line", F.lit(TERM), F.lit(0)))))
+    beside = entities.select("id", "key", F.concat_ws(":", "kind", name).alias("entity"), near.alias("near"))
+    beside = beside.withColumn("term", F.explode(F.array_distinct(F.regexp_extract_all("near", F.lit(TERM), F.lit(0)))))
     together = beside.groupBy("entity", "term").agg(
-        F.count_distinct("id", "key").alias("together"), F.count_distinct(F.xxhash64("line")).alias("surroundings")
+        F.count_distinct("id", "key").alias("together"), F.count_distinct(F.xxhash64("near")).alias("surroundings")
     )
     together = stored(together.where(F.col("surroundings") >= LEAST_SURROUNDINGS).groupBy("term").agg(F.max("together").alias("together")))
     terms = F.array_distinct(F.regexp_extract_all("text", F.lit(TERM), F.lit(0)))
