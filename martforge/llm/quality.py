@@ -17,16 +17,36 @@ BLANKS = " \t\n\v\f\r"
 WINDOW = 5
 #: Separators between menu entries or table cells.
 SEPARATORS = ("|", "»", "›", "•", "·", " > ", " / ")
-#: Phrases of page furniture, in lower case.
+#: Phrases of page furniture, in lower case. Running text has them too, so one alone says little.
 FURNITURE = (
-    "all rights reserved", "cookie", "privacy policy", "terms of use", "terms of service", "javascript",
-    "click here", "read more", "sign up", "log in", "subscribe", "newsletter", "share this", "skip to content",
-    "lorem ipsum", "back to top",
+    "all rights reserved", "cookie", "cookies", "privacy policy", "terms of use", "terms of service", "javascript",
+    "click here", "read more", "sign up", "log in", "subscribe", "newsletter", "newsletters", "share this",
+    "skip to content", "lorem ipsum", "back to top",
+)
+#: What shows, next to such a phrase, that a line speaks of the page and to its visitor.
+PAGE_SIGNS = (
+    "copyright", "website", "this site", "our site", "this page", "your browser", "your experience", "your account",
+    "your inbox", "your email", "accept all",
 )
 _SENTENCE = re.compile(r"[.!?,;:…。！？،؟]")
+_FURNITURE, _PAGE_SIGNS = (re.compile(rf"(?<!\w)(?:{'|'.join(x)})(?!\w)") for x in (FURNITURE, PAGE_SIGNS))
 _MARKED = re.compile(r"[#*$%&|<>!?_=~^]{2,}")
 
 
+def _is_furniture(line: str, n_words: int) -> bool:
+    """Phrases of page furniture make up most of the line, or a second sign stands beside one.
+
+    Half the line is enough for three words or more, which hardly meet by chance.
+    """
+    low = line.lower()
+    phrases = _FURNITURE.findall(low)
+    if not phrases:
+        return False
+    held = sum(len(x.split()) for x in phrases)
+    second = len({x.rstrip("s") for x in phrases}) > 1 or "©" in low or _PAGE_SIGNS.search(low) or any(x in low for x in SEPARATORS)
+    return bool(second) or 2 * held > n_words or held >= 3 and 2 * held == n_words
+
+
 def line_fault(line: str, n_words: int) -> str | None:
     """Why a line is no running text: ``punctuation``, ``navigation``, ``boilerplate``, or None."""
     if len(_MARKED.findall(line)) * 3 > n_words:
@@ -35,10 +55,8 @@ def line_fault(line: str, n_words: int) -> str | None:
         return "punctuation"
     if sum(map(line.count, SEPARATORS)) * 4 > n_words > 2:
         return "navigation"
-    if n_words <= 25:
-        low = line.lower()
-        if any(phrase in low for phrase in FURNITURE):
-            return "boilerplate"
+    if n_words <= 25 and _is_furniture(line, n_words):
+        return "boilerplate"
     return None
 
 
