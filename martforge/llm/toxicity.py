@@ -1,8 +1,11 @@
 """Toxicity by two Kneser-Ney language models, one of toxic and one of ordinary texts.
 
 Both models back off from word pairs to words, and from words to continuation counts that they
-share. An expression too rare to tell the classes apart is left to the shared counts, so it weighs
-nothing either way. What remains of a pair of models is a table of log-likelihood ratios.
+share. Every word keeps its counts, however rare; a word pair found in only a few texts is left to
+its second word. What remains of a pair of models is a table of log-likelihood ratios.
+
+Most words of a toxic text are ordinary ones. Its likelihood is therefore that of a mixture, in which
+a small share of the words comes from the toxic model, and is compared over all words of the text.
 """
 
 from __future__ import annotations
@@ -21,11 +24,10 @@ from martforge.llm.words import Words, mix, words_of
 DISCOUNT = 0.75
 #: Most labelled rows that the models are fitted on.
 SAMPLE_ROWS = 12_000
-#: An expression in fewer texts than this share of the sample (at least ``LEAST_TEXTS``) is rare.
-RARE_SHARE = 0.0075
+#: Texts that a word pair must be in to have a probability of its own.
 LEAST_TEXTS = 6
-#: The log-likelihoods are compared over so many of a text's most telling words.
-TELLING = 3
+#: Share of a toxic text's words that come from the toxic model.
+TOXIC_SHARE = 0.004
 PREDICT_FROM = 0.7
 #: Labelled texts fall into two halves, each with ordinary and toxic ones.
 GROUPS = ("first_ordinary", "first_toxic", "second_ordinary", "second_toxic")
@@ -84,13 +86,12 @@ def _count_expressions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
 
 @dataclass
 class Expressions:
-    """What the models need to know of the labelled texts; rare words and pairs are only in the totals.
+    """What the models need to know of the labelled texts; rare pairs are only in the totals.
 
-    ``texts`` and ``totals`` hold a number for each of ``GROUPS``: its texts, and its distinct words
-    summed over them. ``continued`` counts distinct word pairs in either half, and in both together.
+    ``totals`` holds for each of ``GROUPS`` the distinct words of its texts, summed over them.
+    ``continued`` counts distinct word pairs in either half, and in both together.
     """
 
-    texts: np.ndarray
     totals: np.ndarray
     continued: np.ndarray
     words: pa.Table
@@ -102,32 +103,24 @@ def _columns(table: pa.Table, names: Iterable[str]) -> np.ndarray:
 
 
 def count_expressions(texts: DataFrame) -> Expressions:
-    """Counts over ``texts (text, group)``; only words and pairs that aren't rare reach the driver."""
+    """Counts over ``texts (text, group)``; all words, and the pairs that aren't rare, reach the driver."""
     sums = [F.coalesce(F.sum(g), F.lit(0)).alias(g) for g in GROUPS]
     rows = texts.mapInArrow(_count_expressions, "before long, word long, " + ", ".join(f"{g} long" for g in GROUPS))
     counts = stored(rows.groupBy("before", "word").agg(*sums))
     words, pairs = counts.where("before is null").drop("before"), counts.where("before is not null")
 
-    held = {r.group: r["count"] for r in texts.groupBy("group").count().collect()}
-    sizes = np.array([held.get(g, 0) for g in range(len(GROUPS))], float)
-    least = min(_rare(sizes[list(x)].sum()) for x in HALVES)
-    often = sum(F.col(g) for g in GROUPS) >= float(least)
+    often = sum(F.col(g) for g in GROUPS) >= LEAST_TEXTS
     in_half = [F.count_if(sum(F.col(GROUPS[g]) for g in half) > 0).alias(name) for name, half in zip(CONTINUED, HALVES)]
     follows = pairs.groupBy("word").agg(*in_half)
     history = pairs.groupBy("before").agg(*(F.sum(g).alias(f"seen_{g}") for g in GROUPS))
     return Expressions(
-        sizes,
         np.array(words.agg(*sums).first(), float),
         np.array(pairs.agg(*in_half).first(), float),
-        words.where(often).join(follows, "word").toArrow(),
+        words.join(follows, "word").toArrow(),
         pairs.where(often).join(history, "before").toArrow(),
     )
 
 
-def _rare(texts: float) -> float:
-    return max(LEAST_TEXTS, RARE_SHARE * texts)
-
-
 class ClassRatio:
     """Log-likelihood ratio, toxic against ordinary, of each word of a text given the word before."""
 
@@ -138,21 +131,20 @@ class ClassRatio:
             """Toxic and ordinary sums of the chosen groups."""
             return np.stack([sum(values[g] for g in HALVES[part] if g % 2 == c) for c in (1, 0)])
 
-        rare = _rare(known.texts[list(HALVES[part])].sum())
         counts, total = by_class(_columns(known.words, GROUPS)), np.maximum(by_class(known.totals), 1)[:, None]
-        common = counts.sum(0) >= rare
-        words = known.words.column("word").to_numpy().view(np.uint64)[common]
+        held = counts.sum(0) > 0
+        words = known.words.column("word").to_numpy().view(np.uint64)[held]
         order = np.argsort(words)
-        words, counts = words[order], counts[:, common][:, order]
+        words, counts = words[order], counts[:, held][:, order]
         kept = np.maximum(counts - DISCOUNT, 0)
         backoff = np.maximum(1 - kept.sum(1, keepdims=True) / total, 1e-6)
-        shared = _columns(known.words, [CONTINUED[part]])[0][common][order] / max(known.continued[part], 1)
+        shared = _columns(known.words, [CONTINUED[part]])[0][held][order] / max(known.continued[part], 1)
         chance = kept / total + backoff * shared
         self.word = _Table(words, np.log(chance[0] / chance[1]))
         self.unseen = float(np.log(backoff[0] / backoff[1])[0])
 
         pair_counts = by_class(_columns(known.pairs, GROUPS))
-        often = pair_counts.sum(0) >= rare
+        often = pair_counts.sum(0) >= LEAST_TEXTS
         before, word = (known.pairs.column(c).to_numpy().view(np.uint64)[often] for c in ("before", "word"))
         history, first, of = np.unique(before, return_index=True, return_inverse=True)
         seen = by_class(_columns(known.pairs, [f"seen_{g}" for g in GROUPS]))[:, often][:, first]
@@ -172,25 +164,24 @@ class ClassRatio:
         return np.where(paired, pair, np.where(known, ratio, self.unseen) + self.history.of(before))
 
     def compare(self, column: pa.Array) -> np.ndarray:
-        """Per text, the mean ratio of its ``TELLING`` most toxic words; 0 counts for missing ones."""
+        """Per text, the log-likelihood ratio of the mixture, as a mean over all words; 0 without any."""
         found = [np.zeros(0)]
         for words in words_of(column, lower=True, bare=True):
-            ratio, text = self.of(words), words.text
-            order = np.lexsort((-ratio, text))
-            top = order[np.arange(len(order)) - words.first[:-1][text] < TELLING]
-            found.append(np.bincount(text[top], weights=ratio[top], minlength=len(words.counts)) / TELLING)
+            ratio = np.log1p(TOXIC_SHARE * np.expm1(self.of(words)))
+            found.append(np.bincount(words.text, weights=ratio, minlength=len(words.counts)) / np.maximum(words.counts, 1))
         return np.concatenate(found)
 
 
 def _logistic(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
     """Slope and intercept of a lightly regularised logistic fit by Newton's method."""
-    design, weights = np.stack([x, np.ones(len(x))], 1), np.zeros(2)
+    scale = (float(x.std()) if len(x) else 0.0) or 1.0
+    design, weights = np.stack([x / scale, np.ones(len(x))], 1), np.zeros(2)
     ridge = np.array([0.01, 0.01])
     for _ in range(50):
         p = 1 / (1 + np.exp(-np.clip(design @ weights, -30, 30)))
         step = np.linalg.solve((design * (p * (1 - p))[:, None]).T @ design + np.diag(ridge), design.T @ (y - p) - ridge * weights)
         weights += np.clip(step, -2, 2)
-    return float(weights[0]), float(weights[1])
+    return float(weights[0]) / scale, float(weights[1])
 
 
 @dataclass
