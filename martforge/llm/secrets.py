@@ -32,8 +32,11 @@ ALPHABETS = {
     "base64": string.ascii_letters + string.digits + "+/",
 }
 _SYMBOLS = {c: i + 1 for i, c in enumerate(string.ascii_letters + string.digits + "+/_=-")}
-#: Log odds that a long string must show for being random, as few such strings are secrets.
+#: Length from which a string is scored, and log odds it must show if there are no samples to tell.
+LEAST_LENGTH = 20
 LEAST_LOG_ODDS = 20.0
+#: Few long strings are secrets, so an ordinary one taken for random weighs as much as so many missed ones.
+FALSE_ALARM = 10
 #: Documents whose words serve as samples of ordinary identifiers.
 SAMPLE_DOCUMENTS = 2000
 #: Weight of a character's own frequency where it hasn't been seen after another one.
@@ -47,6 +50,34 @@ def random_samples(n: int = 20_000, seed: int = 7) -> list[str]:
     return ["".join(rng.choice(letters[i % len(letters)], rng.integers(20, 65))) for i in range(n)]
 
 
+def _composed(words: list[str], n: int, seed: int = 5) -> list[str]:
+    """Ordinary long strings made of ``words``: paths, dated slugs, versions, constants and numbered names."""
+    rng = np.random.default_rng(seed)
+    made = []
+    for i, picks in enumerate(rng.integers(0, len(words), (n, 5)) if words else ()):
+        a, b, c, d, e = (words[k].lower() for k in picks)
+        year, month, day, number = rng.integers(1990, 2040), rng.integers(1, 13), rng.integers(1, 32), int(10 ** rng.uniform(0, 6))
+        made.append((
+            f"{a}/{b}/{year}/{month:02}/{day:02}/{c}",
+            f"{year}-{month:02}-{day:02}-{a}-{b}-{c}",
+            f"{a}-{b}-{c}-{number}",
+            f"{a}_{b}_v{number % 30}_{day}_{month}",
+            f"{a.title()}{b.title()}{c.title()}{number}",
+            f"{a}/{b}-{c}/{d}_{e}",
+            f"{a.upper()}_{b.upper()}_{c.upper()}_{number % 100}",
+            f"{a}{b.title()}{c.title()}{d.title()}",
+            f"{a}_{year}{month:02}{day:02}_{number:06}",
+            f"{a}={b}+{c}={number}",
+        )[i % 10])
+    return made
+
+
+def _is_built_of(run: str, words: set[str]) -> bool:
+    """Whether a long string is made of known words and of numbers with up to eight digits."""
+    parts = re.findall(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])|[0-9]+", run)
+    return all(len(x) <= 8 if x.isdigit() else x.lower() in words for x in parts)
+
+
 def _transitions(samples: list[str]) -> np.ndarray:
     """Log probability of each character after each other one; 0 is the start."""
     size = len(_SYMBOLS) + 1
@@ -61,16 +92,24 @@ class RandomStringModel:
     """Log-likelihood ratio of "random string" against "ordinary identifier"."""
 
     def __init__(self, random: list[str], ordinary: list[str]):
-        self.ratio = _transitions(random) - _transitions(ordinary)
+        """Every fifth sample is held out; the least log odds are those that tell these apart best."""
+        fitted = ([x for i, x in enumerate(samples) if i % 5] for samples in (random, ordinary))
+        self.ratio = np.subtract(*map(_transitions, fitted))
+        drawn, usual = (np.sort([self.log_odds(x) for x in samples[::5] if len(x) >= LEAST_LENGTH]) for samples in (random, ordinary))
+        self.least = LEAST_LOG_ODDS
+        if len(drawn) and len(usual):
+            odds = np.unique(np.concatenate([drawn, usual]))
+            between = (odds[1:] + odds[:-1]) / 2
+            missed, alarms = np.searchsorted(drawn, between) / len(drawn), 1 - np.searchsorted(usual, between) / len(usual)
+            self.least = float(between[np.argmin(missed + FALSE_ALARM * alarms)]) if len(between) else LEAST_LOG_ODDS
 
     def log_odds(self, text: str) -> float:
         codes = np.array([0, *map(_SYMBOLS.__getitem__, text)])
         return float(self.ratio[codes[:-1], codes[1:]].sum())
 
     def is_secret(self, text: str) -> bool:
-        """Random strings mix letters and digits; long words, numbers and rulers don't."""
-        mixed = any(c.isdigit() for c in text) and any(c.isalpha() for c in text) and len(set(text)) >= 8
-        return mixed and self.log_odds(text) >= LEAST_LOG_ODDS
+        """Random strings have letters and many different characters; numbers and rulers don't."""
+        return len(set(text)) >= 8 and any(c.isalpha() for c in text) and self.log_odds(text) >= self.least
 
 
 def find_secrets(text: str, model: RandomStringModel) -> list[tuple[int, int, int]]:
@@ -105,17 +144,20 @@ def _scan(model: RandomStringModel) -> Callable:
 def ordinary_samples(
     docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", documents: int = SAMPLE_DOCUMENTS
 ) -> list[str]:
-    """Labelled examples of ordinary identifiers: words, alone and joined, of at most ``documents`` texts."""
+    """Labelled examples of ordinary identifiers, from at most ``documents`` texts.
+
+    They are the texts' words, the long strings that are built of such words and numbers, and more
+    long strings composed of the words, for forms that these texts happen to lack.
+    """
     ids = docs.select(F.col(id_column).alias("id")).where("id is not null").orderBy(F.xxhash64("id"), "id").limit(documents)
     chosen = [row.id for row in ids.collect()]
     rows = docs.where(F.col(id_column).isin(chosen)).select(F.col(text_column).alias("text")).limit(documents).collect() if chosen else []
-    words = []
+    words, runs = [], []
     for text in sorted(row.text or "" for row in rows):
-        found = re.findall(r"(?<![A-Za-z0-9+/_=-])[A-Za-z]{2,19}(?![A-Za-z0-9+/_=-])", text)
-        words += found
-        words += ["".join(x.title() for x in found[i : i + 3]) for i in range(0, len(found), 40)]
-        words += ["_".join(found[i : i + 3]) for i in range(20, len(found), 40)]
-    return words
+        words += re.findall(r"(?<![A-Za-z0-9+/_=-])[A-Za-z]{2,19}(?![A-Za-z0-9+/_=-])", text)
+        runs += _LONG.findall(text)
+    known = {x.lower() for x in words}
+    return words + [x for x in runs if _is_built_of(x, known)] + _composed(words, min(len(words), 50_000))
 
 
 def scan_secrets(docs: DataFrame, model: RandomStringModel, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
