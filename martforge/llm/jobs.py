@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martforge.llm.language_model import score_texts
+from martforge.llm.middle import digest_outputs, fill_in_middle
 from martforge.llm.mixing import mix_report
 from martforge.llm.packing import default_tokenizer, pack_documents
 from martforge.llm.pages import extract_main_text
@@ -13,7 +14,9 @@ from martforge.llm.privacy import find_personal_data
 from martforge.llm.quality import judge_documents
 from martforge.llm.secrets import RandomStringModel, ordinary_samples, random_samples, scan_secrets
 from martforge.llm.setjoin import similar_documents
+from martforge.llm.token_files import read_documents, write_token_files
 from martforge.llm.toxicity import fit_toxicity, score_toxicity
+from martforge.llm.whitening import whiten
 
 
 def _documents(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -73,3 +76,18 @@ def near_copy_groups(spark: SparkSession, source_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, source_dir: str) -> DataFrame:
     """What a weighted mix of all sources takes of every document."""
     return mix_report(_documents(spark, source_dir))
+
+
+def middle_filling_texts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document cut for filling in its middle, with digests of the training text and of its original."""
+    return digest_outputs(fill_in_middle(_documents(spark, source_dir)))
+
+
+def token_file_contents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """All documents written to token files, and what the files hold of each."""
+    return read_documents(write_token_files(_documents(spark, source_dir), default_tokenizer()))
+
+
+def whitened_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every usable embedding on the eight main axes of all of them."""
+    return whiten(spark.read.parquet(f"{source_dir}/embeddings.parquet"))

@@ -43,6 +43,10 @@ class ByteLevelEncoder:
     def _encoding(self) -> tiktoken.Encoding:
         return tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=self.vocabulary, special_tokens=self.special)
 
+    @property
+    def largest_id(self) -> int:
+        return max(*self.vocabulary.values(), *self.special.values(), 0)
+
     def __getstate__(self) -> dict:
         return {"vocabulary": self.vocabulary, "special": self.special}
 
