@@ -54,6 +54,16 @@ def parse_mixed_date(col: Column | str, layouts: Sequence[str] = ORDER_DATE_LAYO
     return F.coalesce(*[F.when(text.rlike(_shape(layout)), F.try_to_date(text, layout)) for layout in layouts])
 
 
+MONTHS = ("jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec")
+
+
+def parse_month_name_date(col: str) -> Column:
+    """Text such as ``05-Jan-2024``, the month in any case, -> date; null for any other text or day."""
+    text = F.lower(F.trim(col))
+    month = F.array_position(F.array(*map(F.lit, MONTHS)), F.substring(text, 4, 3))
+    return F.when(text.rlike(r"^\d{2}-[a-z]{3}-\d{4}$"), _day(F.substring(text, 8, 4), month, F.substring(text, 1, 2)))
+
+
 def day_first_layouts(layouts: Sequence[str] = ORDER_DATE_LAYOUTS) -> tuple[str, ...]:
     """The same layouts with day-first tried before month-first."""
     year_first = [l for l in layouts if l.startswith("yyyy")]

@@ -20,9 +20,10 @@ def parse_amount(col: Column | str) -> Column:
 def convert_currency(amount: Column | str, rate: Column | str) -> Column:
     """Amount in the quote currency -> USD: divide by the rate, round half away from zero to cents.
 
-    A null amount or a zero rate gives null, and so does a result with more digits than money has.
+    A null amount or a zero rate gives null, and so does an amount or result with more digits than money has.
     """
-    return F.round(F.try_divide(_c(amount), _c(rate)), 2).try_cast(MONEY)
+    # Wider amounts would leave the quotient too few places to round it only once.
+    return F.round(F.try_divide(_c(amount).try_cast(MONEY), _c(rate)), 2).try_cast(MONEY)
 
 
 def unpaid_amount(amount: Column | str, paid: Column | str) -> Column:

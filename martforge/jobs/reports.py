@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from martforge.jobs.common import stages
 from martforge.plans import approx as A
 from martforge.plans import reports as R
+from martforge.plans.receivables import daily_receivables as receivables_by_day
+from martforge.plans.standards import standardize_customers as with_standard_values
 
 
 def mart_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -37,7 +39,7 @@ def kyc_unpaid_exposure(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def payment_method_mix(spark: SparkSession, source_dir: str) -> DataFrame:
     """Payment lines and amount per payment month and method."""
-    return R.payment_method_mix(stages(spark, source_dir).conform_payments)
+    return R.payment_method_mix(stages(spark, source_dir).payment_lines)
 
 
 def fx_monthly_rate_stats(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -80,7 +82,7 @@ def order_payment_reconciliation(spark: SparkSession, source_dir: str) -> DataFr
 def customer_exposure(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per customer: orders, USD revenue, unpaid exposure and current risk score."""
     st = stages(spark, source_dir)
-    return R.customer_exposure(st.orders_in_usd, st.payments_per_order, st.conform_profiles)
+    return R.customer_exposure(st.orders_in_usd, st.payments_per_order, st.profile_versions)
 
 
 def monthly_segment_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -145,3 +147,20 @@ def overpaid_orders(spark: SparkSession, source_dir: str) -> DataFrame:
     """Orders paid more than their amount, per order month and currency, with the excess."""
     st = stages(spark, source_dir)
     return R.overpaid_orders(st.conform_orders, st.payments_per_order)
+
+
+def payment_overpay_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Overpaid orders per order month and currency, with the excess in USD."""
+    st = stages(spark, source_dir)
+    return R.payment_overpay_report(st.orders_in_usd, st.payments_per_order)
+
+
+def daily_receivables(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Open orders and what they owe in USD at the end of every day."""
+    st = stages(spark, source_dir)
+    return receivables_by_day(st.orders_in_usd, st.payment_lines)
+
+
+def standardize_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customers with standard names, emails, countries and dates, and what couldn't be read."""
+    return with_standard_values(stages(spark, source_dir).conform_customers)

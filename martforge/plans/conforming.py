@@ -67,13 +67,16 @@ def typed_payments(lines: DataFrame) -> DataFrame:
 
 
 def conformed_payments(clean_payments: DataFrame, orders: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Payments of surviving orders with parsed amount and date and a dense ``payment_id``
-    in load order: (kept, rejected). Exact repeats stay."""
+    """Payments of surviving orders with parsed amount and date: (kept, rejected). Exact repeats stay."""
     # Payment lines have no id of their own, so this keeps exact repeats.
     lines = dedup_if_keyed(clean_payments, "payment_id")
     kept, rejected = keep_valid_refs(lines, orders, "order_id", "order_id")
-    typed = typed_payments(kept)
-    return dense_ids(typed, "_seq", "payment_id", bounds_from=clean_payments).select(*PAYMENT_OUT), rejected
+    return typed_payments(kept), rejected
+
+
+def numbered_payments(payments: DataFrame, clean_payments: DataFrame) -> DataFrame:
+    """Adds a dense ``payment_id`` in load order, which only the stored table needs."""
+    return dense_ids(payments, "_seq", "payment_id", bounds_from=clean_payments).select(*PAYMENT_OUT)
 
 
 def conformed_profiles(repaired_profiles: DataFrame) -> DataFrame:

@@ -30,6 +30,33 @@ class RunStopped(RuntimeError):
     """Raised when a run is asked to stop after a stage (used to exercise restarts)."""
 
 
+#: Written tables, and the stage that later stages read them as.
+CLEANED = {
+    "cleaned_customers": "clean_customers",
+    "cleaned_orders": "clean_orders",
+    "cleaned_payments": "clean_payments",
+    "cleaned_fx_rates_daily": "repair_fx_rates",
+    "cleaned_customer_profile": "repair_profile_overlaps",
+}
+QUARANTINED = {
+    "fx_rate_anomalies": "fx_spike_quarantine",
+    "customer_profile_country_mismatches": "profile_country_mismatches",
+    "customer_profile_overlaps": "profile_overlap_quarantine",
+}
+CONFORMED = {
+    "customers": "conform_customers",
+    "customer_profile": "conform_profiles",
+    "orders": "conform_orders",
+    "payments": "conform_payments",
+    "fx_rates_daily": "fx_rates_daily",
+}
+
+
+def published_runs(spark: SparkSession, root: str) -> TableStore:
+    """The newest complete run of a workspace: its tables of all layers, named ``layer/table``."""
+    return TableStore(spark, f"{root}/runs")
+
+
 @dataclass
 class DailyRun:
     """State of one run over one workspace ``root``."""
@@ -37,17 +64,33 @@ class DailyRun:
     spark: SparkSession
     root: str
     counts: list[tuple[str, str, int]] = field(default_factory=list)
+    #: Folders and schemas of what the run has written, by ``layer/table``.
+    tables: dict[str, str | list[str]] = field(default_factory=dict)
+    schemas: dict[str, dict] = field(default_factory=dict)
+    stores: dict[str, TableStore] = field(default_factory=dict)
 
     def store(self, layer: str) -> TableStore:
-        return layer_store(self.spark, self.root, layer)
+        if layer not in self.stores:
+            self.stores[layer] = layer_store(self.spark, self.root, layer)
+        return self.stores[layer]
 
-    def _write(self, layer: str, tables: dict[str, DataFrame], partition_by=None, stage: str | None = None) -> dict[str, DataFrame]:
+    def record(self, layer: str, staged: dict[str, str | list[str]]) -> None:
+        """Remember staged tables as part of this run."""
+        for name, folders in staged.items():
+            self.tables[f"{layer}/{name}"] = folders
+            self.schemas[f"{layer}/{name}"] = self.store(layer).schemas[name]
+
+    def _commit(self, layer: str, staged: dict[str, str], counted: bool = True) -> dict[str, DataFrame]:
         store = self.store(layer)
-        store.write(tables, partition_by)
-        out = {name: store.read(name) for name in tables}
-        for name in out:
-            self.counts.append((stage or layer, name, store.written_rows[name]))
-        return out
+        store.commit(staged)
+        self.record(layer, staged)
+        if counted:
+            self.counts += [(layer, name, store.written_rows[name]) for name in staged]
+        return {name: store.read_staged(name, path) for name, path in staged.items()}
+
+    def publish(self) -> None:
+        """Make this run the workspace's newest complete one: readers of all layers switch at once."""
+        published_runs(self.spark, self.root).commit(self.tables, self.schemas)
 
     # stages ----------------------------------------------------------------------------
     def ingest(self, sources: dict[str, DataFrame]) -> dict[str, DataFrame]:
@@ -58,62 +101,35 @@ class DailyRun:
             if df is None:
                 df = empty_frame(self.spark, schema)
             tables[RAW_NAMES[name]] = to_raw_text(df, schema)
-        raw = self._write("raw", tables)
+        raw = self._commit("raw", self.store("raw").stage(tables))
         return {name: from_raw_text(raw[RAW_NAMES[name]], schema) for name, schema in SOURCES.items()}
 
-    def _read_staged(self, path: str) -> DataFrame:
-        return self.spark.read.parquet(path)
-
-    def clean(self, typed_raw: dict[str, DataFrame]) -> Stages:
-        """Write the five cleaned and three quarantine tables.
+    def stage_cleaned(self, st: Stages) -> tuple[dict[str, str], dict[str, str]]:
+        """Write the five cleaned and three quarantine tables, unpublished.
 
         The customer master is written first because the profile repair reads it; the
         profile flags feed three outputs, so they are checkpointed once instead of being
         recomputed per output. The other seven tables of both layers are then written
         together.
         """
-        st = Stages(typed_raw)
-        cleaned_store, quarantine_store = self.store("cleaned"), self.store("quarantine")
-        staged = cleaned_store.stage({"cleaned_customers": st.clean_customers})
-        st.pin("clean_customers", self._read_staged(staged["cleaned_customers"]))
+        cleaned, quarantine = self.store("cleaned"), self.store("quarantine")
+        staged = cleaned.stage({"cleaned_customers": st.clean_customers})
+        st.pin("clean_customers", cleaned.read_staged("cleaned_customers", staged["cleaned_customers"]))
         st.pin("_country_flagged", st._country_flagged.checkpoint())
         st.pin("_overlap_flagged", st._overlap_flagged.checkpoint())
         with ThreadPoolExecutor(max_workers=2) as pool:
-            cleaned_job = pool.submit(
-                cleaned_store.stage,
-                {
-                    "cleaned_orders": st.clean_orders,
-                    "cleaned_payments": st.clean_payments,
-                    "cleaned_fx_rates_daily": st.repair_fx_rates,
-                    "cleaned_customer_profile": st.repair_profile_overlaps,
-                },
-            )
-            quarantine_job = pool.submit(
-                quarantine_store.stage,
-                {
-                    "fx_rate_anomalies": st.fx_spike_quarantine,
-                    "customer_profile_country_mismatches": st.profile_country_mismatches,
-                    "customer_profile_overlaps": st.profile_overlap_quarantine,
-                },
-            )
-            staged.update(cleaned_job.result())
-            quarantined = quarantine_job.result()
-        cleaned_store.commit(staged)
-        quarantine_store.commit(quarantined)
-        for name in ("cleaned_customers", "cleaned_orders", "cleaned_payments", "cleaned_fx_rates_daily", "cleaned_customer_profile"):
-            self.counts.append(("cleaned", name, cleaned_store.written_rows[name]))
-        for name in quarantined:
-            self.counts.append(("quarantine", name, quarantine_store.written_rows[name]))
+            others = {table: getattr(st, stage) for table, stage in CLEANED.items() if table not in staged}
+            cleaned_job = pool.submit(cleaned.stage, others)
+            quarantine_job = pool.submit(quarantine.stage, {table: getattr(st, stage) for table, stage in QUARANTINED.items()})
+            return staged | cleaned_job.result(), quarantine_job.result()
+
+    def clean(self, typed_raw: dict[str, DataFrame]) -> Stages:
+        """Publish the five cleaned and three quarantine tables; later stages read what was written."""
+        cleaned, quarantined = self.stage_cleaned(Stages(typed_raw))
         nxt = Stages(typed_raw)
-        nxt.pin("clean_customers", self._read_staged(staged["cleaned_customers"]))
-        nxt.pin("clean_orders", self._read_staged(staged["cleaned_orders"]))
-        nxt.pin("clean_payments", self._read_staged(staged["cleaned_payments"]))
-        nxt.pin("repair_fx_rates", self._read_staged(staged["cleaned_fx_rates_daily"]))
-        nxt.pin("repair_profile_overlaps", self._read_staged(staged["cleaned_customer_profile"]))
-        for name in quarantined:
-            nxt.pin({"fx_rate_anomalies": "fx_spike_quarantine",
-                     "customer_profile_country_mismatches": "profile_country_mismatches",
-                     "customer_profile_overlaps": "profile_overlap_quarantine"}[name], self._read_staged(quarantined[name]))
+        for layer, staged, names in (("cleaned", cleaned, CLEANED), ("quarantine", quarantined, QUARANTINED)):
+            for table, df in self._commit(layer, staged).items():
+                nxt.pin(names[table], df)
         return nxt
 
     def conform(self, st: Stages) -> Stages:
@@ -124,36 +140,24 @@ class DailyRun:
         check publishes them, so a failed load leaves the previous conformed layer in place.
         """
         store = self.store("conformed")
-        staged = store.stage(
-            {
-                "customers": st.conform_customers,
-                "customer_profile": st.conform_profiles,
-                "orders": st.conform_orders,
-                "fx_rates_daily": st.fx_rates_daily,
-            }
-        )
-        st.pin("conform_orders", self._read_staged(staged["orders"]))
-        staged.update(store.stage({"payments": st.conform_payments}))
-        loaded = {name: self._read_staged(path) for name, path in staged.items()}
+        staged = store.stage({table: getattr(st, stage) for table, stage in CONFORMED.items() if table != "payments"})
+        st.pin("conform_orders", store.read_staged("orders", staged["orders"]))
+        staged |= store.stage({"payments": st.conform_payments})
+        loaded = {name: store.read_staged(name, path) for name, path in staged.items()}
         K.raise_on_violations(
             K.integrity_violations(loaded["customers"], loaded["orders"], loaded["payments"], loaded["customer_profile"])
         )
-        store.commit(staged)
-        for name in ("customers", "customer_profile", "orders", "payments", "fx_rates_daily"):
-            self.counts.append(("conformed", name, store.written_rows[name]))
+        self._commit("conformed", staged)
         rejects = K.rejected_orphans(
             K.first_orders(st.clean_orders).join(loaded["orders"].select("_seq"), "_seq", "left_anti"),
             st.clean_payments.join(loaded["orders"].select("order_id"), "order_id", "left_anti"),
         )
-        self.store("quarantine").write({"rejected_orphans": rejects})
+        self._commit("quarantine", self.store("quarantine").stage({"rejected_orphans": rejects}), counted=False)
         nxt = Stages(st.sources)
         nxt.pin("repair_profile_overlaps", st.repair_profile_overlaps)
         nxt.pin("clean_orders", st.clean_orders)
-        nxt.pin("conform_customers", loaded["customers"])
-        nxt.pin("conform_profiles", loaded["customer_profile"])
-        nxt.pin("conform_orders", loaded["orders"])
-        nxt.pin("conform_payments", loaded["payments"])
-        nxt.pin("fx_rates_daily", loaded["fx_rates_daily"])
+        for table, stage in CONFORMED.items():
+            nxt.pin(stage, loaded[table])
         return nxt
 
     def build(self, st: Stages) -> dict[str, DataFrame]:
@@ -168,21 +172,15 @@ class DailyRun:
             {FACT_TABLE: W.for_month_folders(st.orders_enriched_fact), "curated_payments_aggregated": st.payments_per_order},
             {FACT_TABLE: ["order_month"]},
         )
-        fact = self.spark.read.parquet(staged[FACT_TABLE]).withColumn("order_month", F.col("order_month").cast("string"))
-        st.pin("orders_enriched_fact", fact)
-        st.pin("payments_per_order", self.spark.read.parquet(staged["curated_payments_aggregated"]))
-        staged.update(store.stage({"mart_daily_metrics": st.daily_metrics_mart, "dim_customers": st.dim_customers}))
-        store.commit(staged)
-        out = {name: store.read(name) for name in staged}
-        out[FACT_TABLE] = out[FACT_TABLE].withColumn("order_month", F.col("order_month").cast("string"))
-        for name in (FACT_TABLE, "curated_payments_aggregated", "mart_daily_metrics", "dim_customers"):
-            self.counts.append(("warehouse", name, store.written_rows[name]))
-        return out
+        st.pin("orders_enriched_fact", store.read_staged(FACT_TABLE, staged[FACT_TABLE]))
+        st.pin("payments_per_order", store.read_staged("curated_payments_aggregated", staged["curated_payments_aggregated"]))
+        staged |= store.stage({"mart_daily_metrics": st.daily_metrics_mart, "dim_customers": st.dim_customers})
+        return self._commit("warehouse", staged)
 
     def audit(self) -> DataFrame:
         rows = [(stage, name, int(n)) for stage, name, n in self.counts]
         df = self.spark.createDataFrame(rows, "stage string, table_name string, rows bigint")
-        return self._write("audit", {"stage_audit_counts": df}, stage="audit")["stage_audit_counts"]
+        return self._commit("audit", self.store("audit").stage({"stage_audit_counts": df}), counted=False)["stage_audit_counts"]
 
 
 def run_daily_load(
@@ -206,6 +204,7 @@ def run_daily_load(
         raise RunStopped("conformed")
     wh = run.build(st)
     run.audit()
+    run.publish()
     return wh["mart_daily_metrics"], run
 
 

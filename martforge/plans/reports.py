@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from martforge.functions.dates import month_key
-from martforge.functions.money import unpaid_amount, zero_if_null
+from martforge.functions.money import convert_currency, unpaid_amount, zero_if_null
 from martforge.operators.ordered import running_max_before
 from martforge.plans.warehouse import HIGH_RISK_CUTOFF, with_exposure
 from martforge.schemas import MONEY, TOTAL
@@ -156,6 +156,18 @@ def order_payment_reconciliation(orders: DataFrame, totals: DataFrame) -> DataFr
     )
 
 
+def payment_overpay_report(orders: DataFrame, totals: DataFrame) -> DataFrame:
+    """Per order month and currency: orders paid more than their amount, and the excess in USD.
+
+    ``orders`` has one row per order with its rate; each excess is rounded before it is added up.
+    """
+    paid = F.col("total_paid_amount")
+    over = orders.join(totals.select("order_id", "total_paid_amount"), "order_id").where((paid > F.col("amount")) & (paid != 0))
+    return over.withColumn("excess", convert_currency(paid - F.col("amount"), "fx_rate")).groupBy(
+        month_key("order_date").alias("order_month"), "currency"
+    ).agg(F.count(F.lit(1)).cast("long").alias("overpaid_orders"), _sum0("excess").alias("excess_usd"))
+
+
 def payment_delay_profile(orders: DataFrame, totals: DataFrame) -> DataFrame:
     joined = orders.join(totals.select("order_id", "last_payment_date", F.lit(True).alias("__paid")), "order_id", "left")
     delay = F.datediff(F.col("last_payment_date"), F.to_date("order_date"))
@@ -226,14 +238,17 @@ def duplicate_order_conflicts(clean_orders: DataFrame) -> DataFrame:
 def order_lines(orders: DataFrame) -> DataFrame:
     """One row per basket line, in list order (1-based ``line_no``)."""
     lines = orders.select("order_id", F.posexplode("items").alias("__pos", "__item"))
-    value = F.round(F.col("__item.qty").cast("decimal(10,0)") * F.col("__item.unit_price").cast("decimal(27,16)"), 2)
+    price = F.col("__item.unit_price")
+    # Every digit that a double has: up to 16 places below 10^11, and no more than 6 from there on.
+    exact = [F.round(F.col("__item.qty").cast("decimal(10,0)") * price.try_cast(kind), 2).try_cast(MONEY) for kind in ("decimal(27,16)", "decimal(27,6)")]
+    value = F.when(F.abs(price) < 1e11, exact[0]).otherwise(exact[1])
     return lines.select(
         "order_id",
         (F.col("__pos") + 1).cast("int").alias("line_no"),
         F.col("__item.sku").alias("sku"),
         F.col("__item.qty").alias("qty"),
         F.col("__item.unit_price").alias("unit_price"),
-        value.cast(MONEY).alias("line_value"),
+        value.alias("line_value"),
     )
 
 

@@ -111,7 +111,17 @@ class Stages:
 
     @property
     def conform_payments(self) -> DataFrame:
-        return self._get("conform_payments", lambda: self._payments_split[0])
+        return self._get("conform_payments", lambda: K.numbered_payments(self._payments_split[0], self.clean_payments))
+
+    @property
+    def payment_lines(self) -> DataFrame:
+        """Conformed payments for readers that need no ``payment_id``: the stored table if there is one."""
+        return self._cache.get("conform_payments") or self._payments_split[0]
+
+    @property
+    def profile_versions(self) -> DataFrame:
+        """Conformed profiles for readers that need no ``profile_id``: the stored table if there is one."""
+        return self._cache.get("conform_profiles") or self.repair_profile_overlaps
 
     @property
     def _payment_rejects(self) -> DataFrame:
@@ -160,7 +170,7 @@ class Stages:
 
     @property
     def payments_per_order(self) -> DataFrame:
-        return self._get("payments_per_order", lambda: W.payment_totals(self.conform_payments))
+        return self._get("payments_per_order", lambda: W.payment_totals(self.payment_lines))
 
     @property
     def daily_metrics_mart(self) -> DataFrame:
@@ -171,5 +181,5 @@ class Stages:
     @property
     def dim_customers(self) -> DataFrame:
         return self._get(
-            "dim_customers", lambda: W.customer_dimension(self.conform_customers, self.conform_profiles)
+            "dim_customers", lambda: W.customer_dimension(self.conform_customers, self.profile_versions)
         )

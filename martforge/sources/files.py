@@ -2,9 +2,10 @@
 
 Load order (``_seq``) follows file name order, then position inside the file. It is
 derived where the rows are read: each file split is identified by ``_metadata`` (file
-path and block start), rows are numbered inside their split by the scan itself, and a
-small table with one row per split gives every split its place. No row is shuffled to
-number it.
+path and block start), and rows are numbered inside their split by the scan itself. The
+numbered rows are stored before anything else is done with them, because a second scan may
+cut the files into other splits. A small table with one row per split then gives every split
+its place; no row is shuffled to number it.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from martforge.sources.workspace import settled
 
 SPLIT_SHIFT = 1 << 33  # rows per split stay far below 2^33
 # Stand-in for a quoted empty field while parsing CSV; an unquoted empty field is null.
@@ -33,11 +35,10 @@ def _tag(df: DataFrame) -> DataFrame:
 def with_load_order(tagged: DataFrame, name: str = "_seq") -> DataFrame:
     """Add ``name``: unique, increasing with file path, then block, then row within the block.
 
-    ``tagged`` comes from ``_tag`` (possibly a union of several tagged scans). The scan
-    numbers rows in read order (``monotonically_increasing_id``); both uses of it below
-    read the same splits in the same order, so the numbering is stable.
+    ``tagged`` comes from ``_tag`` (possibly a union of several tagged scans). The files are
+    read once, here.
     """
-    pos = tagged.withColumn("__pos", F.monotonically_increasing_id())
+    pos = settled(tagged.withColumn("__pos", F.monotonically_increasing_id()))
     splits = pos.groupBy("__file", "__block").agg(F.min("__pos").alias("__first"))
     ranked = splits.select(
         "__file", "__block", "__first",

@@ -3,9 +3,9 @@
 Each layer (raw, cleaned, quarantine, conformed, warehouse, ...) is a folder::
 
     <root>/<layer>/<table>/_snapshots/<run_id>/part-*.parquet   data of one write
-    <root>/<layer>/_commits/<n>.json                           {"tables": {table: path}}
+    <root>/<layer>/_commits/<n>.json                           {"tables": {table: folders}, "schemas": ...}
 
-A write puts every table of the call into fresh snapshot folders and then publishes
+A table is one folder, or a list of them where a later load added rows or replaced months. A write puts every table of the call into fresh snapshot folders and then publishes
 them together by creating the next commit file, which is created only if absent.
 Readers resolve a table through the newest commit, so they see either the previous
 version or the new one, never a half-written folder, and a run stopped part-way
@@ -21,9 +21,11 @@ import json
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timezone
+from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 COMMITS = "_commits"
 SNAPSHOTS = "_snapshots"
@@ -35,6 +37,37 @@ def _fs(spark: SparkSession, path: str):
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
 
 
+def _base(folder: str) -> str:
+    """The folder above a partition folder (``.../key=value``); empty for any other folder."""
+    above, _, last = folder.rpartition("/")
+    return above if "=" in last else ""
+
+
+def read_folders(spark: SparkSession, folders: str | list[str], schema: T.StructType | None = None) -> DataFrame:
+    """The rows of all ``folders`` as one table; partition folders keep their partition column."""
+    groups: dict[str, list[str]] = {}
+    for folder in [folders] if isinstance(folders, str) else folders:
+        groups.setdefault(_base(folder), []).append(folder)
+    reader = lambda: spark.read if schema is None else spark.read.schema(schema)
+    frames = [(reader().option("basePath", base) if base else reader()).parquet(*held) for base, held in groups.items()]
+    if not frames:
+        return spark.createDataFrame([], schema)
+    return reduce(DataFrame.unionByName, frames)
+
+
+def partition_folders(spark: SparkSession, folders: str | list[str]) -> list[str]:
+    """The partition folders that make up a partitioned table."""
+    out = []
+    for folder in [folders] if isinstance(folders, str) else folders:
+        if _base(folder):
+            out.append(folder)
+        else:
+            fs, path = _fs(spark, folder)
+            names = [status.getPath().getName() for status in fs.listStatus(path)]
+            out += [f"{folder}/{name}" for name in sorted(names) if "=" in name]
+    return out
+
+
 def _new_run_id() -> str:
     now = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%f")
     return f"{now}-{uuid.uuid4().hex[:8]}"
@@ -48,6 +81,8 @@ class TableStore:
         self.root = root.rstrip("/")
         # Rows written per table by the last stage()/write(), counted during the write.
         self.written_rows: dict[str, int] = {}
+        # Their schemas, so that a table without rows can be read too.
+        self.schemas: dict[str, dict] = {}
 
     # commits -------------------------------------------------------------------------
     def _commit_numbers(self) -> list[int]:
@@ -71,17 +106,33 @@ class TableStore:
             stream.close()
         return json.loads(text)
 
-    def current(self) -> dict[str, str]:
-        """Table name -> snapshot folder of the newest commit."""
+    def _newest(self) -> dict:
         numbers = self._commit_numbers()
-        return self._read_commit(numbers[-1])["tables"] if numbers else {}
+        return self._read_commit(numbers[-1]) if numbers else {"tables": {}}
 
-    def _publish(self, tables: dict[str, str]) -> None:
+    def current(self) -> dict[str, str | list[str]]:
+        """Table name -> snapshot folder or folders of the newest commit."""
+        return self._newest()["tables"]
+
+    def current_schemas(self) -> dict[str, dict]:
+        return self._newest().get("schemas", {})
+
+    @staticmethod
+    def schema_of(stored: dict | None) -> T.StructType | None:
+        return stored and T.StructType.fromJson(stored)
+
+    def _publish(self, tables: dict[str, str | list[str]], schemas: dict[str, dict]) -> None:
         numbers = self._commit_numbers()
-        merged = self._read_commit(numbers[-1])["tables"] if numbers else {}
-        merged.update(tables)
+        newest = self._read_commit(numbers[-1]) if numbers else {"tables": {}}
         number = (numbers[-1] + 1) if numbers else 1
-        body = json.dumps({"tables": merged, "committed_at": _new_run_id()}, sort_keys=True)
+        body = json.dumps(
+            {
+                "tables": newest["tables"] | tables,
+                "schemas": newest.get("schemas", {}) | {name: schemas[name] for name in tables if name in schemas},
+                "committed_at": _new_run_id(),
+            },
+            sort_keys=True,
+        )
         fs, path = _fs(self.spark, f"{self.root}/{COMMITS}/{number:020d}.json")
         # create(overwrite=False) fails if another writer took this number first.
         out = fs.create(path, False)
@@ -119,11 +170,12 @@ class TableStore:
         for name, path, rows in results:
             written[name] = path
             self.written_rows[name] = rows
+            self.schemas[name] = tables[name].schema.jsonValue()
         return written
 
-    def commit(self, snapshots: dict[str, str]) -> None:
+    def commit(self, snapshots: dict[str, str | list[str]], schemas: dict[str, dict] | None = None) -> None:
         """Publish staged snapshots together: readers switch to all of them at once."""
-        self._publish(snapshots)
+        self._publish(snapshots, schemas or self.schemas)
 
     def write(
         self,
@@ -132,18 +184,28 @@ class TableStore:
     ) -> dict[str, str]:
         """Write every table to a new snapshot, then publish them all in one commit."""
         written = self.stage(tables, partition_by)
-        self._publish(written)
+        self.commit(written)
         return written
 
     # reads ---------------------------------------------------------------------------
-    def path(self, name: str) -> str:
-        tables = self.current()
-        if name not in tables:
-            raise KeyError(f"table {name!r} has not been committed under {self.root}")
-        return tables[name]
-
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(name))
+        newest = self._newest()
+        if name not in newest["tables"]:
+            raise KeyError(f"table {name!r} has not been committed under {self.root}")
+        return read_folders(self.spark, newest["tables"][name], self.schema_of(newest.get("schemas", {}).get(name)))
+
+    def read_all(self, prefix: str = "") -> dict[str, DataFrame]:
+        """All tables of one commit whose names start with ``prefix``, by the rest of the name."""
+        newest = self._newest()
+        schemas = newest.get("schemas", {})
+        return {
+            name.removeprefix(prefix): read_folders(self.spark, folders, self.schema_of(schemas.get(name)))
+            for name, folders in newest["tables"].items() if name.startswith(prefix)
+        }
+
+    def read_staged(self, name: str, folders: str | list[str]) -> DataFrame:
+        """A table that this store has written, published or not."""
+        return read_folders(self.spark, folders, self.schema_of(self.schemas[name]))
 
     def exists(self, name: str) -> bool:
         return name in self.current()

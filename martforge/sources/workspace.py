@@ -9,8 +9,9 @@ from __future__ import annotations
 import hashlib
 import os
 import re
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from martforge.sources.store import TableStore
 
@@ -38,6 +39,14 @@ def shared_folder(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
+def settled(df: DataFrame) -> DataFrame:
+    """``df`` written once to a new folder in the shared folder and read back, so that what depends on
+    how its input was split, such as row numbers, stays as it is."""
+    folder = f"{shared_folder(df.sparkSession)}/martforge/settled/{uuid.uuid4().hex}"
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Make ``DataFrame.checkpoint()`` write under the shared folder as well."""
     if not spark.sparkContext.getCheckpointDir():

@@ -56,7 +56,7 @@ def test_payment_totals_keep_repeats_and_null_amounts(spark):
     pay = spark.createDataFrame([("O1", "2020-01-01", "Card", "10", 1), ("O1", "2020-01-01", "Card", "10", 2), ("O1", "25/01/2020", "Cash", None, 3), ("O1", "2020-02-03", "UPI", "7,100.25", 4)], PAYMENT_SHEET)
     orders_df = spark.createDataFrame([("O1",)], "order_id string")
     kept, rejected = K.conformed_payments(C.cleaned_payments(pay), orders_df)
-    assert [r.payment_id for r in kept.orderBy("payment_id").collect()] == [1, 2, 3, 4]
+    assert [r.payment_id for r in K.numbered_payments(kept, pay).orderBy("payment_id").collect()] == [1, 2, 3, 4]
     tot = W.payment_totals(kept).collect()[0]
     assert tot.total_paid_amount == Decimal("7120.25")
     assert tot.payment_count == 4
