@@ -1,8 +1,8 @@
-"""A log-bilinear language model over a small vocabulary, trained with noise-contrastive estimation.
+"""A log-bilinear language model over word classes, trained with noise-contrastive estimation.
 
-The two symbols before a word each bring a vector; their sum, multiplied with the word's own vector,
-gives its score. Symbol ``RARE`` stands for every word outside the vocabulary, ``EDGE`` for the end of
-a text and for what comes before its start.
+The two symbols before a word each bring a vector; their sum, multiplied with the vector of the word's
+own symbol, gives its score. A symbol stands for a class of words, which may hold a single one; ``EDGE``
+stands for the end of a text and for what comes before its start.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-RARE, EDGE = 0, 1
+EDGE = 0
 
 
 def contexts(symbols: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

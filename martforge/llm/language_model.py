@@ -1,4 +1,9 @@
-"""Log probabilities of whole texts, by word counts of the corpus and by a small neural model."""
+"""Log probabilities of whole texts, by word counts of the corpus and by a small neural model.
+
+Every word of the corpus is in the vocabulary. The neural model gives the probability of a word's class,
+and the class shares it among its words by their counts. The most frequent words have classes of their
+own; all others are classed by their endings, which tell languages and kinds of words apart.
+"""
 
 from __future__ import annotations
 
@@ -10,31 +15,36 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martforge.llm.bilinear import EDGE, RARE, Bilinear, Training, contexts
+from martforge.llm.bilinear import EDGE, Bilinear, Training, contexts
 from martforge.llm.storage import stored
-from martforge.llm.words import Words, words_of
-
-#: Words whose symbols the neural model knows, and words whose counts every task holds.
-SYMBOLS = 1500
+from martforge.llm.words import Words, endings, words_of
+
+#: Classes of words that share an ending; their symbols follow ``EDGE``.
+ENDINGS = 509
+#: Words with a class of their own: so many times the root of all distinct words, for the model's tables
+#: are square, and at most what keeps such a table under 32 MB.
+OWN_BY_ROOT, MOST_OWN = 4, 2000
+#: Words whose counts every task holds. The others' counts are joined.
 COMMON_WORDS = 200_000
 #: Distinct words a task gathers before it passes their counts on.
 HELD_WORDS = 1_000_000
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """``(key, n)``: how often each word occurs, summed over as many texts as fit in memory."""
+    """``(key, ending, n)``: how often each word occurs, summed over as many texts as fit in memory."""
 
-    def merged(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
-        keys, at = np.unique(np.concatenate([k for k, _ in parts]), return_inverse=True)
-        return keys, np.bincount(at, weights=np.concatenate([n for _, n in parts]), minlength=len(keys)).astype(np.int64)
+    def merged(parts: list[tuple[np.ndarray, ...]]) -> tuple[np.ndarray, ...]:
+        key, ending, n = map(np.concatenate, zip(*parts))
+        keys, first, at = np.unique(key, return_index=True, return_inverse=True)
+        return keys, ending[first], np.bincount(at, weights=n, minlength=len(keys)).astype(np.int64)
 
-    def rows(keys: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(n)], ["key", "n"])
+    def rows(keys: np.ndarray, ending: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(ending), pa.array(n)], ["key", "ending", "n"])
 
     parts, held = [], 0
     for batch in batches:
         for words in words_of(batch.column(0), lower=True):
-            parts.append(np.unique(words.key, return_counts=True))
+            parts.append(merged([(words.key, endings(words, ENDINGS), np.ones(len(words.key), np.int64))]))
             held += len(parts[-1][0])
             if held > 2 * HELD_WORDS:
                 parts = [merged(parts)]
@@ -48,11 +58,15 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 @dataclass
 class Vocabulary:
-    """Counts of the most frequent words, by key, and the neural model's symbol for each."""
+    """Counts of the most frequent words, by key, and the class of each that has one of its own (else 0).
+
+    ``shared`` has for each ending the tokens and the kinds of the words that are classed by it.
+    """
 
     key: np.ndarray
     count: np.ndarray
-    symbol: np.ndarray
+    own: np.ndarray
+    shared: np.ndarray
     tokens: int
     kinds: int
     texts: int
@@ -60,23 +74,24 @@ class Vocabulary:
     @property
     def frequency(self) -> np.ndarray:
         """Share of each symbol among all training tokens; none is 0."""
-        n = np.bincount(self.symbol, weights=self.count, minlength=max(int(self.symbol.max(initial=1)) + 1, 2))
-        n[EDGE] = self.texts
-        n[RARE] = max(self.tokens - n[1:].sum(), 0)
-        return (n + 1) / (n + 1).sum()
+        named = self.own > 0
+        own = np.bincount(self.own[named], weights=self.count[named], minlength=ENDINGS + 1)[ENDINGS + 1 :]
+        n = np.concatenate([[self.texts], self.shared[0], own]) + 1
+        return n / n.sum()
 
-    def rare_total(self) -> float:
-        """Counts of all words without a symbol of their own, each raised by one, and one unseen word."""
-        named = self.symbol > RARE
-        return float(self.tokens - self.texts - self.count[named].sum() + self.kinds - (self.texts > 0) - named.sum() + 1)
+    @property
+    def class_total(self) -> np.ndarray:
+        """Per ending, the counts of its words, each raised by one, and one unseen word."""
+        return self.shared.sum(0) + 1.0
 
     def read(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
         """Of each word: its count, or -1 if the word isn't among the frequent ones, and its symbol."""
+        symbol = endings(words, ENDINGS) + 1
         if not len(self.key):
-            return np.full(len(words.key), -1), np.zeros(len(words.key), np.int64)
+            return np.full(len(words.key), -1), symbol
         at = np.minimum(np.searchsorted(self.key, words.key), len(self.key) - 1)
         known = self.key[at] == words.key
-        return np.where(known, self.count[at], -1), np.where(known, self.symbol[at], RARE)
+        return np.where(known, self.count[at], -1), np.where(known & (self.own[at] > 0), self.own[at], symbol)
 
 
 def _with_ends(symbols: np.ndarray, words: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -96,10 +111,16 @@ def _vocabulary(counts: DataFrame, texts: int) -> Vocabulary:
         least = row.n
     top = counts.where(F.col("n") >= least).toPandas() if least else counts.limit(0).toPandas()
     top = top.sort_values(["n", "key"], ascending=[False, True])
-    symbol = np.where(np.arange(len(top)) < SYMBOLS, np.arange(len(top)) + 2, RARE)
+    named = np.arange(len(top)) < min(OWN_BY_ROOT * kinds**0.5, MOST_OWN)
+    shared = np.zeros((2, ENDINGS), np.int64)
+    for row in counts.groupBy("ending").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("kinds")).collect():  # one for each ending
+        shared[:, row.ending] = row.n, row.kinds
+    np.subtract.at(shared, (0, top.ending[named]), top.n[named])
+    np.subtract.at(shared, (1, top.ending[named]), 1)
+    own = np.where(named, np.arange(len(top)) + ENDINGS + 1, 0)
     key = top.key.to_numpy(np.int64).view(np.uint64)
     order = np.argsort(key)
-    return Vocabulary(key[order], top.n.to_numpy(np.int64)[order], symbol[order], tokens + texts, kinds + (texts > 0), texts)
+    return Vocabulary(key[order], top.n.to_numpy(np.int64)[order], own[order], shared, tokens + texts, kinds + (texts > 0), texts)
 
 
 def _train(vocabulary, start: Bilinear) -> Callable:
@@ -141,6 +162,7 @@ def fit_bilinear(texts: DataFrame, vocabulary: Vocabulary) -> Bilinear:
 def _score(vocabulary, tables) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, (a, b, z) = vocabulary.value, tables.value
+        class_total = np.log10(known.class_total)
         for batch in batches:
             for words in words_of(batch.column("text"), lower=True):
                 count, symbol = known.read(words)
@@ -148,17 +170,16 @@ def _score(vocabulary, tables) -> Callable:
                 i, j = contexts(symbols, starts)
                 model = np.add.reduceat((a[i, symbols] + b[j, symbols] - z[i, j]).astype(np.float64), starts) / np.log(10)
                 logs, common, text = np.log10(np.maximum(count, 0) + 1.0), count >= 0, words.text
+                classed = symbol <= ENDINGS
+                within = np.where(classed, logs - class_total[np.where(classed, symbol - 1, 0)], 0.0)
                 n = len(words.counts)
-                total = lambda held: np.bincount(text[held], weights=logs[held], minlength=n).astype(np.float64)
                 other = words.key[~common].view(np.int64)
                 ends = np.concatenate([[0], np.cumsum(np.bincount(text[~common], minlength=n))]).astype(np.int32)
                 made = {
                     "n_tokens": words.counts + 1,
                     "n_common": np.bincount(text[common], minlength=n),
-                    "n_rare": np.bincount(text[symbol == RARE], minlength=n),
-                    "log_counts": total(common),
-                    "log_rare": total(common & (symbol == RARE)),
-                    "model": model,
+                    "log_counts": np.bincount(text[common], weights=logs[common], minlength=n).astype(np.float64),
+                    "model": model + np.bincount(text, weights=within, minlength=n),
                     "others": pa.ListArray.from_arrays(pa.array(ends), pa.array(other)),
                 }
                 own = {c: batch.column(c)[words.rows] for c in ("id", "training")}
@@ -172,20 +193,20 @@ def score_texts(docs: DataFrame, training: Column, id_column: str = "doc_id", te
 
     Words are lower-cased and each text ends in one end token. ``base_score`` sums the log10 of
     ``(count + 1) / (tokens + kinds + 1)``. ``score`` is the neural model's log10 probability of the
-    text, in which a word without a symbol shares the probability of rare words by its count.
+    text: of each word's class, and of the word within its class.
     Returns ``id_column, held_out, n_tokens, n_known, train_tokens, base_score, score``. A null text is
     empty, a null mark means held out, and without training rows all counts are 0.
     """
     spark = docs.sparkSession
     docs = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"), F.coalesce(training, F.lit(False)).alias("training"))
     taught = docs.where("training").select("text")
-    counts = stored(taught.mapInArrow(_count_words, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")))
+    counts = stored(taught.mapInArrow(_count_words, "key long, ending long, n long").groupBy("key").agg(F.min("ending").alias("ending"), F.sum("n").alias("n")))
     known = _vocabulary(counts, taught.count())
     vocabulary = spark.sparkContext.broadcast(known)
     tables = spark.sparkContext.broadcast(fit_bilinear(taught, known).tables())
 
     kind = docs.schema["id"].dataType.simpleString()
-    fields = "n_tokens long, n_common long, n_rare long, log_counts double, log_rare double, model double, others array<long>"
+    fields = "n_tokens long, n_common long, log_counts double, model double, others array<long>"
     scored = docs.mapInArrow(_score(vocabulary, tables), f"id {kind}, training boolean, {fields}")
     scored = stored(scored.withColumn("at", F.monotonically_increasing_id()))
     rare = scored.select("at", F.explode("others").alias("key")).join(counts, "key")
@@ -199,5 +220,5 @@ def score_texts(docs: DataFrame, training: Column, id_column: str = "doc_id", te
         (F.col("n_common") + found + int(known.texts > 0)).alias("n_known"),
         F.lit(known.tokens).cast("long").alias("train_tokens"),
         (F.col("log_counts") + logs + end - F.col("n_tokens") * float(np.log10(known.tokens + known.kinds + 1))).alias("base_score"),
-        (F.col("model") + F.col("log_rare") + logs - F.col("n_rare") * float(np.log10(known.rare_total()))).alias("score"),
+        (F.col("model") + logs).alias("score"),
     )

@@ -35,7 +35,9 @@ def _targets(sources: DataFrame) -> DataFrame:
     left = F.sum("source_size").over(Window.partitionBy()) - F.coalesce(F.sum(limit).over(earlier), F.lit(0))
     level = left / F.sum("weight").over(later)
     found = sources.withColumn("level", level).withColumn("free", limit / F.col("weight") > F.col("level"))
-    level = F.min_by(F.when(F.col("free"), F.col("level")), F.when(F.col("free"), limit / F.col("weight"))).over(Window.partitionBy())
+    # Of sources that would reach the limit together, the first counts: later ones leave out what it gets.
+    first = F.min_by("level", F.when(F.col("free"), F.struct(limit / F.col("weight"), "rank")))
+    level = first.over(Window.partitionBy())
     return found.withColumn("target", F.least(limit.cast("double"), F.coalesce(level * F.col("weight"), limit))).drop("level", "free")
 
 
@@ -109,10 +111,9 @@ def _plan(sized: DataFrame, seed: int) -> Mix:
     return Mix(placed.select("at", "size", "source_size", "target"), pieces)
 
 
-def _numbered(docs: DataFrame, text_column: str, source_column: str) -> DataFrame:
-    """Each row with its number of words and a number of its own."""
-    size = F.coalesce(F.regexp_count(F.col(text_column), F.lit(WORD)), F.lit(0)).cast("long")
-    return docs.withColumns({"_size": size, "_source": F.col(source_column)})
+def _size(text_column: str) -> Column:
+    """Number of words."""
+    return F.coalesce(F.regexp_count(F.col(text_column), F.lit(WORD)), F.lit(0)).cast("long")
 
 
 def mix_report(
@@ -125,7 +126,9 @@ def mix_report(
     for every row; ``taken`` counts repeats and is 0 for a text that is null or holds no word. The same
     rows and seed give the same mix.
     """
-    sized = _numbered(docs, text_column, source_column).select(F.col(id_column).alias("id"), F.xxhash64(F.col(id_column), F.col(text_column)).alias("key"), F.col("_source").alias("source"), F.col("_size").alias("size"))
+    sized = docs.select(
+        F.col(id_column).alias("id"), F.xxhash64(id_column, text_column).alias("key"), F.col(source_column).alias("source"), _size(text_column).alias("size")
+    )
     sized = stored(sized.withColumn("at", F.monotonically_increasing_id()))
     mix = _plan(sized.select("at", "key", "source", "size"), seed)
     taken = mix.blocks.groupBy("at").agg(F.sum(F.col("words") * F.col("times")).alias("taken"))
@@ -137,18 +140,23 @@ def mix_documents(docs: DataFrame, text_column: str = "text", source_column: str
     """The mix itself, with the columns of ``docs``.
 
     A document comes up to three times: the first row has its words in all blocks that are taken, the
-    second those taken at least twice, and so on. ``n_chars``, if there is one, follows the text.
+    second those taken at least twice, and so on. Its id and text together name such a row. A document
+    of which nothing is taken disappears, and so does one whose text is null or holds no word.
+    ``n_chars``, if there is one, follows the text.
     """
-    kept = stored(_numbered(docs, text_column, source_column).withColumn("_at", F.monotonically_increasing_id()))
     key = F.xxhash64(*(c for c, kind in docs.dtypes if "map<" not in kind and "variant" not in kind))
-    sized = kept.select(F.col("_at").alias("at"), key.alias("key"), F.col("_source").alias("source"), F.col("_size").alias("size"))
-    blocks = _plan(sized, seed).blocks
-    parts = blocks.groupBy(F.col("at").alias("_at")).agg(F.sort_array(F.collect_list(F.struct("first", "words", "times"))).alias("_parts"))
-    rows = kept.join(parts, "_at").withColumn("_lap", F.explode(F.sequence(F.lit(1).cast("long"), F.array_max(F.col("_parts.times")))))
-    rows = rows.withColumn("_words", F.regexp_extract_all(F.col(text_column), F.lit(SPACED_WORD), F.lit(0)))
-    chosen = F.filter("_parts", lambda p: p.times >= F.col("_lap"))
-    text = F.array_join(F.flatten(F.transform(chosen, lambda p: F.slice("_words", (p["first"] + 1).cast("int"), p.words.cast("int")))), "")
-    rows = rows.withColumn(text_column, text)
-    if "n_chars" in docs.columns:
-        rows = rows.withColumn("n_chars", F.length(text_column).cast("long"))
-    return rows.select(*docs.columns)
+    kept = docs.select(
+        F.struct(*docs.columns).alias("row"), key.alias("key"), F.col(source_column).alias("source"), _size(text_column).alias("size"),
+        F.monotonically_increasing_id().alias("at"),
+    )
+    kept = stored(kept)
+    blocks = _plan(kept.select("at", "key", "source", "size"), seed).blocks
+    parts = blocks.groupBy("at").agg(F.sort_array(F.collect_list(F.struct("first", "words", "times"))).alias("parts"))
+    rows = kept.select("at", "row").join(parts, "at")
+    rows = rows.withColumn("lap", F.explode(F.sequence(F.lit(1).cast("long"), F.array_max(F.col("parts.times")))))
+    rows = rows.withColumn("words", F.regexp_extract_all(F.col("row")[text_column], F.lit(SPACED_WORD), F.lit(0)))
+    chosen = F.filter("parts", lambda p: p.times >= F.col("lap"))
+    text = F.array_join(F.flatten(F.transform(chosen, lambda p: F.slice("words", (p["first"] + 1).cast("int"), p.words.cast("int")))), "")
+    rows = rows.select("row", text.alias("text"))
+    new = {text_column: F.col("text"), "n_chars": F.length("text").cast("long")}
+    return rows.select(*(new.get(c, F.col("row")[c]).alias(c) for c in docs.columns))

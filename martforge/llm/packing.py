@@ -18,7 +18,7 @@ SEQUENCE = 2048
 END_ID = 0
 #: Pieces that one task packs; waste from the last, unfilled sequences is a few in this many.
 GROUP = 100_000
-_PIECES = "id {}, piece int, start long, length long, ids_crc32 long"
+_PIECES = "id {}, text_crc32 long, piece int, start long, length long, ids_crc32 long"
 
 
 def _pieces(encoder, capacity: int) -> Callable:
@@ -26,16 +26,17 @@ def _pieces(encoder, capacity: int) -> Callable:
         for batch in batches:
             rows, made = [], []
             for row, text in enumerate(batch.column(1)):
-                ids = np.append(encoder.value.encode(text.as_py() or ""), np.uint32(END_ID)).astype("<u4")
+                text = text.as_py() or ""
+                ids, of = np.append(encoder.value.encode(text), np.uint32(END_ID)).astype("<u4"), zlib.crc32(text.encode())
                 count = -(-len(ids) // capacity)
                 ends = len(ids) - capacity * np.arange(count - 1, -1, -1)
                 starts = np.concatenate([[0], ends[:-1]])
                 rows += [row] * count
-                made += [(k, s, e - s, zlib.crc32(ids[s:e])) for k, (s, e) in enumerate(zip(starts.tolist(), ends.tolist()))]
-            columns = [pa.array(x) for x in zip(*made)] if made else [pa.array([], pa.int64())] * 4
-            columns[0] = columns[0].cast(pa.int32())
+                made += [(of, k, s, e - s, zlib.crc32(ids[s:e])) for k, (s, e) in enumerate(zip(starts.tolist(), ends.tolist()))]
+            columns = [pa.array(x) for x in zip(*made)] if made else [pa.array([], pa.int64())] * 5
+            columns[1] = columns[1].cast(pa.int32())
             ids = batch.column(0).take(pa.array(rows, pa.int64()))
-            yield pa.RecordBatch.from_arrays([ids, *columns], ["id", "piece", "start", "length", "ids_crc32"])
+            yield pa.RecordBatch.from_arrays([ids, *columns], ["id", "text_crc32", "piece", "start", "length", "ids_crc32"])
 
     return run
 
@@ -85,8 +86,9 @@ def pack_documents(
 
     A document is its token ids and an end id; a null text is empty, so it is the end id alone. Only
     a document longer than a sequence is cut, into full pieces after a first one that may be shorter.
-    Returns ``id_column, piece, start, length, ids_crc32, sequence_id, offset``. Repeated rows are
-    packed as often as they occur.
+    Returns ``id_column, text_crc32, piece, start, length, ids_crc32, sequence_id, offset``. Repeated
+    rows are packed as often as they occur; where an id has several texts, ``text_crc32``, taken over a
+    text's UTF-8 bytes, tells whose piece it is.
     """
     spark = docs.sparkSession
     encoder = spark.sparkContext.broadcast(ByteLevelEncoder.from_file(tokenizer_file))

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import math
 import re
+from collections import Counter
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
@@ -20,12 +21,14 @@ from pyspark.sql import functions as F
 
 from martforge.llm.sample_pages import labelled_pages
 
-SILENT = {"script", "style", "noscript", "template", "head", "svg", "iframe", "object", "select", "textarea", "button", "canvas"}
+SILENT = {"script", "style", "noscript", "template", "head", "title", "svg", "iframe", "object", "select", "textarea", "button", "canvas"}
 BLOCKS = {
     "address", "article", "aside", "blockquote", "body", "center", "dd", "details", "dialog", "div", "dl", "dt", "fieldset",
     "figcaption", "figure", "footer", "form", "h1", "h2", "h3", "h4", "h5", "h6", "header", "html", "li", "main", "menu", "nav",
     "ol", "p", "pre", "section", "summary", "table", "tbody", "td", "tfoot", "th", "thead", "tr", "ul",
 }
+#: What a head may hold; anything else ends it, with or without a tag that says so.
+IN_HEAD = {"title", "meta", "link", "style", "script", "base", "noscript", "template"}
 #: Elements that a new element of the same group ends, up to the element that holds them.
 SIBLINGS = {"li": ("li", {"ul", "ol", "menu"}), "tr": ("tr", {"table"}), "td": ("td th", {"tr"}), "th": ("td th", {"tr"}), "dt": ("dt dd", {"dl"}), "dd": ("dt dd", {"dl"})}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
@@ -43,6 +46,8 @@ KINDS = {
     "frame": {"nav", "header", "footer", "aside", "menu", "form", "fieldset", "dialog"}, "main": {"article", "main"},
     "root": {"html", "body"},
 }
+#: Longer names that begin with one of these, such as ``commentlist``, speak against main text too.
+_OTHER_STARTS = tuple(n for n in OTHER_NAMES if len(n) > 5)
 _NAME = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
@@ -71,6 +76,7 @@ class _Reader(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.page = Page([Node("html", -1, set())])
         self.open, self.silent, self.links, self.pieces = [0], [], 0, []
+        self.held = Counter(["html"])  # open elements by tag
 
     def end_run(self) -> None:
         text = " ".join("".join(self.pieces).split())
@@ -80,10 +86,10 @@ class _Reader(HTMLParser):
             self.page.nodes[self.open[-1]].text += len(text)
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
+        if self.silent == ["head"] and tag not in IN_HEAD or tag == "body":
+            self.silent.clear()
         if self.silent or tag in SILENT:
-            if tag == "body":  # a head that was never closed
-                self.silent.clear()
-            elif tag not in VOID:
+            if tag not in VOID:
                 self.silent.append(tag)
                 return
         if tag == "br":
@@ -95,20 +101,27 @@ class _Reader(HTMLParser):
             self.close_before(tag)
             given = {k: v or "" for k, v in attrs if k in ("class", "id", "role", "data-main")}
             names = {n.lower() for k, v in given.items() if k != "data-main" for n in _NAME.findall(v)}
+            names |= {start for n in names for start in _OTHER_STARTS if n.startswith(start)}
             self.page.nodes.append(Node(tag, self.open[-1], names, "data-main" in given))
             self.open.append(len(self.page.nodes) - 1)
+            self.held[tag] += 1
+
+    def close_from(self, depth: int) -> None:
+        self.held.subtract(self.page.nodes[i].tag for i in self.open[depth:])
+        del self.open[depth:]
 
     def close_before(self, tag: str) -> None:
         nodes = self.page.nodes
         while nodes[self.open[-1]].tag in ("p", *KINDS["heading"]):
-            self.open.pop()
+            self.close_from(-1)
         group, holders = SIBLINGS.get(tag, ("", set()))
-        for depth in range(len(self.open) - 1, 0, -1):
+        # Only look where there is something to find, so that deep pages take no longer than flat ones.
+        for depth in range(len(self.open) - 1, 0, -1) if any(self.held[t] for t in group.split()) else ():
             held = nodes[self.open[depth]].tag
             if held in holders:
                 break
             if held in group.split():
-                del self.open[depth:]
+                self.close_from(depth)
                 break
 
     def handle_endtag(self, tag: str) -> None:
@@ -119,9 +132,8 @@ class _Reader(HTMLParser):
             self.links = max(0, self.links - 1)
         elif tag in BLOCKS:
             self.end_run()
-            at = next((i for i in range(len(self.open) - 1, 0, -1) if self.page.nodes[self.open[i]].tag == tag), None)
-            if at:
-                del self.open[at:]
+            if tag != "html" and self.held[tag] > 0:
+                self.close_from(next(i for i in range(len(self.open) - 1, 0, -1) if self.page.nodes[self.open[i]].tag == tag))
 
     def handle_data(self, data: str) -> None:
         if not self.silent:

@@ -28,8 +28,10 @@ TERM = r"(?<![\p{L}\p{N}])\p{Lu}\p{L}{2,}(?![\p{L}\p{N}])"
 #: Characters before and after an entity in which terms count as standing beside it. They cross line
 #: breaks and cover a contact block, in which name, address, e-mail and phone have lines of their own.
 NEAR = 240
-#: Different surroundings in which a term must meet an entity, and the most bits of uncertainty it may leave.
-LEAST_SURROUNDINGS = 3
+#: A word in any spelling.
+SPELLING = r"(?<![\p{L}\p{N}])\p{L}{3,}(?![\p{L}\p{N}])"
+#: Texts, and different surroundings, in which a term must meet an entity; and the most bits of uncertainty it may leave.
+LEAST_MEETINGS = 3
 MOST_BITS = 0.5
 
 
@@ -92,29 +94,33 @@ def revealing_terms(docs: DataFrame, entities: DataFrame) -> DataFrame:
     """``(id, key, terms)``: the terms of each text that disclose an entity of the corpus.
 
     The pointwise mutual information of term and entity is compared with the entity's own
-    information; the difference is what stays unknown, ``-log2 p(entity | term)``.
+    information; the difference is what stays unknown, ``-log2 p(entity | term)``. Texts count once,
+    whatever their copies. A term is looked for in all its spellings: an ordinary word that is
+    capitalised beside an entity stands in small letters elsewhere, which leaves the entity unknown.
     """
     near = F.concat_ws(" ", "before", "after")
     name = F.when(F.col("kind") == "email", F.lower("match")).otherwise(_digits(F.col("match")))
     beside = entities.select("id", "key", F.concat_ws(":", "kind", name).alias("entity"), near.alias("near"))
     beside = beside.withColumn("term", F.explode(F.array_distinct(F.regexp_extract_all("near", F.lit(TERM), F.lit(0)))))
-    together = beside.groupBy("entity", "term").agg(
-        F.count_distinct("id", "key").alias("together"), F.count_distinct(F.xxhash64("near")).alias("surroundings")
-    )
-    together = stored(together.where(F.col("surroundings") >= LEAST_SURROUNDINGS).groupBy("term").agg(F.max("together").alias("together")))
-    terms = F.array_distinct(F.regexp_extract_all("text", F.lit(TERM), F.lit(0)))
-    held = docs.select("id", "key", F.explode(terms).alias("term")).join(together, "term")
-    held = stored(held.select("id", "key", "term", "together"))
-    texts = held.groupBy("term").agg(F.count(F.lit(1)).alias("texts"), F.max("together").alias("together"))
-    telling = texts.where(-F.log2(F.least(F.col("together") / F.col("texts"), F.lit(1.0))) <= MOST_BITS).select("term")
-    return held.join(telling, "term").groupBy("id", "key").agg(F.sort_array(F.collect_set("term")).alias("terms"))
+    # One row for each text, entity and word first, so that a frequent word is counted by many tasks.
+    beside = beside.select("entity", F.lower("term").alias("word"), "key", F.xxhash64("near").alias("near")).distinct()
+    together = beside.groupBy("entity", "word").agg(F.count_distinct("key").alias("together"), F.count_distinct("near").alias("surroundings"))
+    often = F.least("together", "surroundings") >= LEAST_MEETINGS
+    together = stored(together.where(often).groupBy("word").agg(F.max("together").alias("together")))
+    words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(SPELLING), F.lit(0)))
+    held = docs.select("id", "key", F.explode(words).alias("word")).join(together, "word")
+    held = stored(held.select("id", "key", "word", "together"))
+    texts = held.select("word", "key", "together").distinct().groupBy("word").agg(F.count(F.lit(1)).alias("texts"), F.max("together").alias("together"))
+    telling = texts.where(-F.log2(F.least(F.col("together") / F.col("texts"), F.lit(1.0))) <= MOST_BITS).select("word")
+    return held.join(telling, "word").groupBy("id", "key").agg(F.sort_array(F.collect_set("word")).alias("terms"))
 
 
 def _spans(docs: DataFrame) -> DataFrame:
     """All spans ``(id, key, kind, start, end)``; ``docs`` has ``id, key, text``."""
     entities = stored(_entities(docs))
     telling = stored(revealing_terms(docs, entities))
-    pattern = F.concat(F.lit(r"(?<![\p{L}\p{N}])(?:"), F.array_join("terms", "|"), F.lit(r")(?![\p{L}\p{N}])"))
+    # A capital and the rest in any case: names as they are written, also in a line of capitals.
+    pattern = F.concat(F.lit(r"(?<![\p{L}\p{N}])(?=\p{Lu})(?iu:"), F.array_join("terms", "|"), F.lit(r")(?![\p{L}\p{N}])"))
     held = docs.join(telling, ["id", "key"]).withColumn("pattern", pattern).select(
         "id", "key", F.lit("term").alias("kind"),
         F.regexp_extract_all("text", F.col("pattern"), F.lit(0)).alias("matches"), F.split("text", F.col("pattern"), -1).alias("gaps"),
@@ -155,18 +161,19 @@ def sanitize_documents(docs: DataFrame, id_column: str = "doc_id", text_column:
 
     ``n_chars``, if there is one, follows the text. Other columns and texts without spans stay.
     """
-    found = _grouped(_spans(_keyed(docs, id_column, text_column))).select(F.col("id").alias("_id"), F.col("key").alias("_key"), F.col("spans").alias("_spans"))
-    docs = docs.withColumns({"_id": F.coalesce(F.col(id_column).cast("string"), F.lit("")), "_key": F.xxhash64(F.coalesce(text_column, F.lit("")))})
-    rows = docs.join(found, ["_id", "_key"], "left")
+    found = _grouped(_spans(_keyed(docs, id_column, text_column)))
+    rows = docs.select(
+        F.struct(*docs.columns).alias("row"), F.col(text_column).alias("text"),
+        F.coalesce(F.col(id_column).cast("string"), F.lit("")).alias("id"), F.xxhash64(F.coalesce(text_column, F.lit(""))).alias("key"),
+    ).join(found, ["id", "key"], "left")
 
     def piece(s: Column, i: Column) -> Column:
-        past = F.coalesce(F.array_max(F.slice(F.col("_spans.end"), F.lit(1), i)), F.lit(0))
-        between = F.substring(text_column, (past + 1).cast("int"), F.greatest(s.start - past, F.lit(0)).cast("int"))
+        past = F.coalesce(F.array_max(F.slice(F.col("spans.end"), F.lit(1), i)), F.lit(0))
+        between = F.substring("text", (past + 1).cast("int"), F.greatest(s.start - past, F.lit(0)).cast("int"))
         return F.concat(between, F.when(s.start >= past, F.concat(F.lit("["), s.kind, F.lit("]"))).otherwise(""))
 
-    rest = F.substring(text_column, (F.array_max("_spans.end") + 1).cast("int"), F.length(text_column))
-    clean = F.concat(F.array_join(F.transform("_spans", piece), ""), rest)
-    rows = rows.withColumn(text_column, F.when(F.size("_spans") > 0, clean).otherwise(F.col(text_column)))
-    if "n_chars" in docs.columns:
-        rows = rows.withColumn("n_chars", F.when(F.size("_spans") > 0, F.length(text_column).cast("long")).otherwise(F.col("n_chars")))
-    return rows.drop("_id", "_key", "_spans")
+    rest = F.substring("text", (F.array_max("spans.end") + 1).cast("int"), F.length("text"))
+    clean = F.concat(F.array_join(F.transform("spans", piece), ""), rest)
+    rows = rows.select("row", F.when(F.size("spans") > 0, clean).alias("clean"))
+    new = {text_column: F.col("clean"), "n_chars": F.length("clean").cast("long")}
+    return rows.select(*(F.coalesce(new[c], F.col("row")[c]).alias(c) if c in new else F.col("row")[c].alias(c) for c in docs.columns))

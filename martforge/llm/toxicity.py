@@ -1,39 +1,41 @@
 """Toxicity by two Kneser-Ney language models, one of toxic and one of ordinary texts.
 
 Both models back off from word pairs to words, and from words to continuation counts that they
-share. Every word keeps its counts, however rare; a word pair found in only a few texts is left to
-its second word. What remains of a pair of models is a table of log-likelihood ratios.
+share. Every word and pair keeps its counts, however rare; discounts estimated from how many occur once
+and twice take off what such counts don't prove. What remains of a pair of models is a table of
+log-likelihood ratios.
 
 Most words of a toxic text are ordinary ones. Its likelihood is therefore that of a mixture, in which
-a small share of the words comes from the toxic model, and is compared over all words of the text.
+a share of the words comes from the toxic model, and is compared over all words of the text. The share
+is the one that tells the fitted texts apart best when each half is judged by the other half's models.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martforge.llm.storage import stored
 from martforge.llm.words import Words, mix, words_of
 
-DISCOUNT = 0.75
 #: Most labelled rows that the models are fitted on.
 SAMPLE_ROWS = 12_000
-#: Texts that a word pair must be in to have a probability of its own.
-LEAST_TEXTS = 6
-#: Share of a toxic text's words that come from the toxic model.
-TOXIC_SHARE = 0.004
+#: Shares of a toxic text's words that may come from the toxic model; 1 is the plain difference of both models.
+SHARES = (1.0, 0.3, 0.1, 0.03, 0.01, 0.004, 0.001)
+#: What may be taken off the number of texts that hold a word pair. Passages that several texts share make
+#: their pairs look typical of a class; the more there are of them, the more has to go.
+DISCOUNTS = (1.0, 2.0, 5.0, 10.0)
 PREDICT_FROM = 0.7
 #: Labelled texts fall into two halves, each with ordinary and toxic ones.
 GROUPS = ("first_ordinary", "first_toxic", "second_ordinary", "second_toxic")
 #: Groups that a model is fitted on: the first half, the second half, or all.
 HALVES = ((0, 1), (2, 3), (0, 1, 2, 3))
-CONTINUED = ("continued_first", "continued_second", "continued")
+PARTS = range(len(HALVES))
 
 
 def _before(words: Words) -> np.ndarray:
@@ -80,82 +82,97 @@ def _count_expressions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
                 start = np.flatnonzero(np.concatenate([[True], k[1:] != k[:-1]])[: len(k)])
                 counts = [np.add.reduceat((of == g).astype(np.int64), start) if len(start) else of for g in range(len(GROUPS))]
                 held = pa.nulls(len(start), pa.int64()) if before is None else pa.array(before[at[start]].view(np.int64))
-                columns = [held, pa.array(words.key[at[start]].view(np.int64)), *map(pa.array, counts)]
-                yield pa.RecordBatch.from_arrays(columns, ["before", "word", *GROUPS])
+                columns = [pa.array(k[start].view(np.int64)), held, pa.array(words.key[at[start]].view(np.int64)), *map(pa.array, counts)]
+                yield pa.RecordBatch.from_arrays(columns, ["key", "before", "word", *GROUPS])
 
 
-@dataclass
-class Expressions:
-    """What the models need to know of the labelled texts; rare pairs are only in the totals.
+def _by_class(df: DataFrame) -> DataFrame:
+    """Adds ``n<part><class>``, the texts of each part's toxic (1) and ordinary (0) groups."""
+    return df.withColumns({f"n{p}{c}": sum(F.col(GROUPS[g]) for g in HALVES[p] if g % 2 == c) for p in PARTS for c in (0, 1)})
 
-    ``totals`` holds for each of ``GROUPS`` the distinct words of its texts, summed over them.
-    ``continued`` counts distinct word pairs in either half, and in both together.
-    """
 
-    totals: np.ndarray
-    continued: np.ndarray
+def _discounts(df: DataFrame) -> dict[str, float]:
+    """For each part and class, what to take off a count: the share of once-seen expressions among those
+    seen once or twice, the latter weighing double."""
+    of = [f"{p}{c}" for p in PARTS for c in (0, 1)]
+    row = df.agg(*(F.count_if(F.col(f"n{x}") == k).alias(f"{k}_{x}") for x in of for k in (1, 2))).first()
+    return {x: row[f"1_{x}"] / max(row[f"1_{x}"] + 2 * row[f"2_{x}"], 1) for x in of}
+
+
+@dataclass
+class _Ratios:
+    """Log-likelihood ratios, toxic against ordinary, for each part; NaN where a part doesn't know the key."""
+
     words: pa.Table
+    histories: pa.Table
     pairs: pa.Table
+    unseen: list[float]
+
+
+_OF = [f"{p}{c}" for p in PARTS for c in (0, 1)]
 
 
-def _columns(table: pa.Table, names: Iterable[str]) -> np.ndarray:
-    return np.stack([table.column(n).to_numpy().astype(np.float64) for n in names])
+def _known(p: int, name: str = "n") -> Column:
+    return F.col(f"{name}{p}0") + F.col(f"{name}{p}1") > 0
 
 
-def count_expressions(texts: DataFrame) -> Expressions:
-    """Counts over ``texts (text, group)``; all words, and the pairs that aren't rare, reach the driver."""
-    sums = [F.coalesce(F.sum(g), F.lit(0)).alias(g) for g in GROUPS]
-    rows = texts.mapInArrow(_count_expressions, "before long, word long, " + ", ".join(f"{g} long" for g in GROUPS))
-    counts = stored(rows.groupBy("before", "word").agg(*sums))
-    words, pairs = counts.where("before is null").drop("before"), counts.where("before is not null")
+def _ratios(df: DataFrame, key: str, chance: Callable, name: str = "n") -> pa.Table:
+    """One number for each row and part; nothing else reaches the driver."""
+    log = lambda p: F.when(_known(p, name), F.log(chance(f"{p}1") / chance(f"{p}0"))).otherwise(float("nan"))
+    return df.select(F.col(key).alias("key"), *(log(p).cast("float").alias(f"r{p}") for p in PARTS)).toArrow()
 
-    often = sum(F.col(g) for g in GROUPS) >= LEAST_TEXTS
-    in_half = [F.count_if(sum(F.col(GROUPS[g]) for g in half) > 0).alias(name) for name, half in zip(CONTINUED, HALVES)]
-    follows = pairs.groupBy("word").agg(*in_half)
-    history = pairs.groupBy("before").agg(*(F.sum(g).alias(f"seen_{g}") for g in GROUPS))
-    return Expressions(
-        np.array(words.agg(*sums).first(), float),
-        np.array(pairs.agg(*in_half).first(), float),
-        words.join(follows, "word").toArrow(),
-        pairs.where(often).join(history, "before").toArrow(),
-    )
+
+class Expressions:
+    """Counts of all words and word pairs of the labelled texts, in how many texts of each class they are."""
+
+    def __init__(self, texts: DataFrame):
+        counted = texts.mapInArrow(_count_expressions, "key long, before long, word long, " + ", ".join(f"{g} long" for g in GROUPS))
+        counts = stored(_by_class(counted.groupBy("key", "before", "word").agg(*(F.sum(g).alias(g) for g in GROUPS))))
+        words, self.pairs = counts.where("before is null"), counts.where("before is not null")
+        less = _discounts(words)
+        kept = {x: F.greatest(F.col(f"n{x}") - less[x], F.lit(0.0)) for x in _OF}
+        follows = self.pairs.groupBy("word").agg(*(F.count_if(_known(p)).alias(f"follows{p}") for p in PARTS))
+        words = stored(words.join(follows, "word"))
+        sums = {f"n{x}": F.sum(f"n{x}") for x in _OF} | {f"kept{x}": F.sum(kept[x]) for x in _OF} | {f"follows{p}": F.sum(f"follows{p}") for p in PARTS}
+        sums = words.agg(*(F.coalesce(v, F.lit(0)).alias(k) for k, v in sums.items())).first()
+        self.backoff = {x: max(1 - sums[f"kept{x}"] / max(sums[f"n{x}"], 1), 1e-6) for x in _OF}
+        # Both classes back off to the same distribution: how many different words a word follows.
+        shared = {p: F.col(f"follows{p}") / max(sums[f"follows{p}"], 1) for p in PARTS}
+        chance = {x: kept[x] / max(sums[f"n{x}"], 1) + self.backoff[x] * shared[int(x[0])] for x in _OF}
+        self.words = stored(words.select("word", *(f"n{x}" for x in _OF), *(chance[x].alias(f"chance{x}") for x in _OF)))
+
+    def ratios(self, discount: float) -> _Ratios:
+        """The class models' ratios with ``discount`` taken off every pair's count."""
+        kept = {x: F.greatest(F.col(f"n{x}") - discount, F.lit(0.0)) for x in _OF}
+        history = self.pairs.groupBy("before").agg(*(F.sum(f"n{x}").alias(f"seen{x}") for x in _OF), *(F.sum(kept[x]).alias(f"taken{x}") for x in _OF))
+        rest = {x: (F.col(f"seen{x}") - F.col(f"taken{x}") + 1) / (F.col(f"seen{x}") + 1) for x in _OF}
+        history = stored(history.select("before", *(f"seen{x}" for x in _OF), *(rest[x].alias(f"rest{x}") for x in _OF)))
+        # A pair of which nothing is left has the probability of its word times the rest, which needs no entry.
+        left = self.pairs.where(F.greatest(*kept.values()) > 0).join(history, "before")
+        left = left.join(self.words.select("word", *(f"chance{x}" for x in _OF)), "word")
+        return _Ratios(
+            _ratios(self.words, "word", lambda x: F.col(f"chance{x}")),
+            _ratios(history, "before", lambda x: F.col(f"rest{x}"), "seen"),
+            _ratios(left, "key", lambda x: kept[x] / (F.col(f"seen{x}") + 1) + F.col(f"rest{x}") * F.col(f"chance{x}")),
+            [float(np.log(self.backoff[f"{p}1"] / self.backoff[f"{p}0"])) for p in PARTS],
+        )
+
+
+def _table(ratios: pa.Table, part: int) -> _Table:
+    values = ratios.column(f"r{part}").to_numpy()
+    held = ~np.isnan(values)
+    keys, values = ratios.column("key").to_numpy()[held].view(np.uint64), values[held]
+    order = np.argsort(keys)
+    return _Table(keys[order], values[order])
 
 
 class ClassRatio:
     """Log-likelihood ratio, toxic against ordinary, of each word of a text given the word before."""
 
-    def __init__(self, known: Expressions, part: int):
+    def __init__(self, known: _Ratios, part: int):
         """Fitted on the texts of ``HALVES[part]``."""
-
-        def by_class(values: np.ndarray) -> np.ndarray:
-            """Toxic and ordinary sums of the chosen groups."""
-            return np.stack([sum(values[g] for g in HALVES[part] if g % 2 == c) for c in (1, 0)])
-
-        counts, total = by_class(_columns(known.words, GROUPS)), np.maximum(by_class(known.totals), 1)[:, None]
-        held = counts.sum(0) > 0
-        words = known.words.column("word").to_numpy().view(np.uint64)[held]
-        order = np.argsort(words)
-        words, counts = words[order], counts[:, held][:, order]
-        kept = np.maximum(counts - DISCOUNT, 0)
-        backoff = np.maximum(1 - kept.sum(1, keepdims=True) / total, 1e-6)
-        shared = _columns(known.words, [CONTINUED[part]])[0][held][order] / max(known.continued[part], 1)
-        chance = kept / total + backoff * shared
-        self.word = _Table(words, np.log(chance[0] / chance[1]))
-        self.unseen = float(np.log(backoff[0] / backoff[1])[0])
-
-        pair_counts = by_class(_columns(known.pairs, GROUPS))
-        often = pair_counts.sum(0) >= LEAST_TEXTS
-        before, word = (known.pairs.column(c).to_numpy().view(np.uint64)[often] for c in ("before", "word"))
-        history, first, of = np.unique(before, return_index=True, return_inverse=True)
-        seen = by_class(_columns(known.pairs, [f"seen_{g}" for g in GROUPS]))[:, often][:, first]
-        pair_kept = np.maximum(pair_counts[:, often] - DISCOUNT, 0)
-        taken = np.stack([np.bincount(of, weights=x, minlength=len(history)) for x in pair_kept])
-        rest = (seen - taken + 1) / (seen + 1)
-        self.history = _Table(history, np.log(rest[0] / rest[1]))
-        follows = pair_kept / (seen[:, of] + 1) + rest[:, of] * chance[:, np.searchsorted(words, word)]
-        pairs = _pair(before, word)
-        order = np.argsort(pairs)
-        self.pair = _Table(pairs[order], np.log(follows[0] / follows[1])[order])
+        self.word, self.history, self.pair = (_table(t, part) for t in (known.words, known.histories, known.pairs))
+        self.unseen = known.unseen[part]
 
     def of(self, words: Words) -> np.ndarray:
         before = _before(words)
@@ -163,17 +180,18 @@ class ClassRatio:
         pair, paired = self.pair.find(_pair(before, words.key))
         return np.where(paired, pair, np.where(known, ratio, self.unseen) + self.history.of(before))
 
-    def compare(self, column: pa.Array) -> np.ndarray:
-        """Per text, the log-likelihood ratio of the mixture, as a mean over all words; 0 without any."""
-        found = [np.zeros(0)]
+    def compare(self, column: pa.Array, shares: tuple[float, ...]) -> np.ndarray:
+        """Per share and text, the log-likelihood ratio of the mixture, as a mean over all words; 0 without any."""
+        found = [np.zeros((len(shares), 0))]
         for words in words_of(column, lower=True, bare=True):
-            ratio = np.log1p(TOXIC_SHARE * np.expm1(self.of(words)))
-            found.append(np.bincount(words.text, weights=ratio, minlength=len(words.counts)) / np.maximum(words.counts, 1))
-        return np.concatenate(found)
+            odds = np.expm1(np.minimum(self.of(words), 50))
+            sums = [np.bincount(words.text, weights=np.log1p(share * odds), minlength=len(words.counts)) for share in shares]
+            found.append(np.stack(sums) / np.maximum(words.counts, 1))
+        return np.concatenate(found, 1)
 
 
-def _logistic(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
-    """Slope and intercept of a lightly regularised logistic fit by Newton's method."""
+def _logistic(x: np.ndarray, y: np.ndarray) -> tuple[float, float, float]:
+    """Slope and intercept of a lightly regularised logistic fit by Newton's method, and its log loss."""
     scale = (float(x.std()) if len(x) else 0.0) or 1.0
     design, weights = np.stack([x / scale, np.ones(len(x))], 1), np.zeros(2)
     ridge = np.array([0.01, 0.01])
@@ -181,7 +199,8 @@ def _logistic(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
         p = 1 / (1 + np.exp(-np.clip(design @ weights, -30, 30)))
         step = np.linalg.solve((design * (p * (1 - p))[:, None]).T @ design + np.diag(ridge), design.T @ (y - p) - ridge * weights)
         weights += np.clip(step, -2, 2)
-    return float(weights[0]) / scale, float(weights[1])
+    away = np.where(y > 0, -1, 1) * (design @ weights)
+    return float(weights[0]) / scale, float(weights[1]), float(np.logaddexp(0, away).mean()) if len(x) else 0.0
 
 
 @dataclass
@@ -189,21 +208,23 @@ class ToxicityModel:
     """Turns a text's log-likelihood ratio into a probability."""
 
     ratio: ClassRatio
+    share: float
     slope: float
     intercept: float
 
     def score(self, column: pa.Array) -> np.ndarray:
-        return 1 / (1 + np.exp(-np.clip(self.slope * self.ratio.compare(column) + self.intercept, -30, 30)))
+        return 1 / (1 + np.exp(-np.clip(self.slope * self.ratio.compare(column, (self.share,))[0] + self.intercept, -30, 30)))
 
 
-def _compare_held_out(ratios: tuple[ClassRatio, ClassRatio]) -> Callable:
-    """Each text's ratio by the model that was fitted on the other half, and whether it is toxic."""
+def _compare_held_out(ratios) -> Callable:
+    """Each text's ratios by the model that was fitted on the other half, and whether it is toxic."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             group = batch.column("group").to_numpy()
-            first, second = (r.compare(batch.column("text")) for r in ratios)
-            yield pa.RecordBatch.from_arrays([pa.array(np.where(group < 2, second, first)), pa.array(group % 2)], ["ratio", "toxic"])
+            first, second = (r.compare(batch.column("text"), SHARES) for r in ratios.value)
+            found = [pa.array(x) for x in np.where(group < 2, second, first)]
+            yield pa.RecordBatch.from_arrays([*found, pa.array(group % 2)], [*(f"r{i}" for i in range(len(SHARES))), "toxic"])
 
     return run
 
@@ -215,7 +236,7 @@ def fit_toxicity(
 
     Copies of a text count once, with the label of the least id. Missing labels are ignored, and a null
     text is empty. Without any rows all texts score the same. The probability is calibrated on either
-    half of the texts with a model fitted on the other half.
+    half of the texts with a model fitted on the other half, which also chooses the mixture's share.
     """
     chosen = labels.where(F.col("toxic").isNotNull() & F.col(id_column).isNotNull()).select(F.col(id_column).alias("id"), "toxic")
     chosen = stored(chosen.orderBy(F.xxhash64("id"), "id", "toxic").limit(sample_rows))
@@ -224,10 +245,19 @@ def fit_toxicity(
     texts = texts.groupBy("text").agg(label.alias("toxic"))
     texts = stored(texts.select("text", (F.crc32("text") % 2 * 2 + F.col("toxic")).cast("int").alias("group")))
 
-    known = count_expressions(texts)
-    ratios = ClassRatio(known, 0), ClassRatio(known, 1)
-    held_out = texts.mapInArrow(_compare_held_out(ratios), "ratio double, toxic int").orderBy("ratio", "toxic").toArrow()
-    return ToxicityModel(ClassRatio(known, 2), *_logistic(*_columns(held_out, ["ratio", "toxic"])))
+    known = Expressions(texts)
+    names = [f"r{i}" for i in range(len(SHARES))]
+    best = None
+    for discount in DISCOUNTS:
+        ratios = known.ratios(discount)
+        halves = docs.sparkSession.sparkContext.broadcast((ClassRatio(ratios, 0), ClassRatio(ratios, 1)))
+        held_out = texts.mapInArrow(_compare_held_out(halves), ", ".join(f"{n} double" for n in names) + ", toxic int")
+        held_out = held_out.orderBy("toxic", *names).toPandas()
+        for name, share in zip(names, SHARES):
+            slope, intercept, loss = _logistic(held_out[name].to_numpy(), held_out.toxic.to_numpy(float))
+            if best is None or loss < best[0]:
+                best = loss, ToxicityModel(ClassRatio(ratios, 2), share, slope, intercept)
+    return best[1]
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:

@@ -109,6 +109,16 @@ def words_of(column: pa.Array, lower: bool = False, bare: bool = False) -> Itera
         row = stop
 
 
+def endings(words: Words, count: int) -> np.ndarray:
+    """A number from 0 to below ``count`` for each word, by its last three bytes, ignoring the case of A-Z."""
+    key = np.zeros(len(words.end), np.int64)
+    for back in (1, 2, 3):
+        at = words.end - back
+        held = at >= words.start
+        key = key * 257 + np.where(held, _LOWER[words.data[np.where(held, at, 0)]] + 1, 0) if len(at) else key
+    return key % count
+
+
 def shingles(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Keys of every run of ``size`` words within a text, and the index of each run's first word.
 
