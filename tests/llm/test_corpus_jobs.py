@@ -150,7 +150,7 @@ def test_columns_of_any_name_survive(spark):
 def test_packed_pieces_lead_to_their_texts(spark):
     folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     # A small source is repeated to reach its weight, so its documents come with several texts.
-    rows = [(i, " ".join(f"n{i}x{k}" for k in range(300)) + ".", None, "b" if i % 8 else "c", 0) for i in range(1, 40)]
+    rows = [(i, " ".join(f"n{i}x{k}" for k in range(300)) + ".", None, "b" if i % 4 else "c", 0) for i in range(1, 40)]
     spark.createDataFrame(rows, COLUMNS).write.parquet(f"{folder}/documents.parquet")
     packed = corpus_pipeline.run(spark, folder)
     assert packed.select("doc_id").distinct().count() < packed.select("doc_id", "text_crc32").distinct().count()
