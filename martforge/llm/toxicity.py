@@ -33,6 +33,8 @@ DISCOUNTS = (1.0, 2.0, 5.0, 10.0)
 PREDICT_FROM = 0.7
 #: Labelled texts fall into two halves, each with ordinary and toxic ones.
 GROUPS = ("first_ordinary", "first_toxic", "second_ordinary", "second_toxic")
+#: Room for the texts of one group in a 64-bit count of all; it bounds the sample.
+GROUP_BITS = 15
 #: Groups that a model is fitted on: the first half, the second half, or all.
 HALVES = ((0, 1), (2, 3), (0, 1, 2, 3))
 PARTS = range(len(HALVES))
@@ -68,7 +70,10 @@ class _Table:
 
 
 def _count_expressions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """In how many texts of each group a word, or a word after another one, occurs; words have no ``before``."""
+    """In how many texts of each group a word, or a word after another one, occurs; words have no ``before``.
+
+    ``texts`` holds the four counts side by side, so that they are added up as one number.
+    """
     for batch in batches:
         for words in words_of(batch.column("text"), lower=True, bare=True):
             group = batch.column("group")[words.rows].to_numpy()
@@ -80,15 +85,15 @@ def _count_expressions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
                 new[1:] = (k[1:] != k[:-1]) | (text[1:] != text[:-1])
                 k, at, of = k[new], order[new], group[text[new]]
                 start = np.flatnonzero(np.concatenate([[True], k[1:] != k[:-1]])[: len(k)])
-                counts = [np.add.reduceat((of == g).astype(np.int64), start) if len(start) else of for g in range(len(GROUPS))]
+                texts = np.add.reduceat(np.int64(1) << GROUP_BITS * of.astype(np.int64), start) if len(start) else np.zeros(0, np.int64)
                 held = pa.nulls(len(start), pa.int64()) if before is None else pa.array(before[at[start]].view(np.int64))
-                columns = [pa.array(k[start].view(np.int64)), held, pa.array(words.key[at[start]].view(np.int64)), *map(pa.array, counts)]
-                yield pa.RecordBatch.from_arrays(columns, ["key", "before", "word", *GROUPS])
+                yield pa.RecordBatch.from_arrays([held, pa.array(words.key[at[start]].view(np.int64)), pa.array(texts)], ["before", "word", "texts"])
 
 
 def _by_class(df: DataFrame) -> DataFrame:
     """Adds ``n<part><class>``, the texts of each part's toxic (1) and ordinary (0) groups."""
-    return df.withColumns({f"n{p}{c}": sum(F.col(GROUPS[g]) for g in HALVES[p] if g % 2 == c) for p in PARTS for c in (0, 1)})
+    of = [F.shiftright("texts", GROUP_BITS * g).bitwiseAND(F.lit((1 << GROUP_BITS) - 1)) for g in range(len(GROUPS))]
+    return df.withColumns({f"n{p}{c}": sum(of[g] for g in HALVES[p] if g % 2 == c) for p in PARTS for c in (0, 1)}).drop("texts")
 
 
 def _discounts(df: DataFrame) -> dict[str, float]:
@@ -116,18 +121,18 @@ def _known(p: int, name: str = "n") -> Column:
     return F.col(f"{name}{p}0") + F.col(f"{name}{p}1") > 0
 
 
-def _ratios(df: DataFrame, key: str, chance: Callable, name: str = "n") -> pa.Table:
+def _ratios(df: DataFrame, keys: list[str], chance: Callable, name: str = "n") -> pa.Table:
     """One number for each row and part; nothing else reaches the driver."""
     log = lambda p: F.when(_known(p, name), F.log(chance(f"{p}1") / chance(f"{p}0"))).otherwise(float("nan"))
-    return df.select(F.col(key).alias("key"), *(log(p).cast("float").alias(f"r{p}") for p in PARTS)).toArrow()
+    return df.select(*keys, *(log(p).cast("float").alias(f"r{p}") for p in PARTS)).toArrow()
 
 
 class Expressions:
     """Counts of all words and word pairs of the labelled texts, in how many texts of each class they are."""
 
     def __init__(self, texts: DataFrame):
-        counted = texts.mapInArrow(_count_expressions, "key long, before long, word long, " + ", ".join(f"{g} long" for g in GROUPS))
-        counts = stored(_by_class(counted.groupBy("key", "before", "word").agg(*(F.sum(g).alias(g) for g in GROUPS))))
+        counted = texts.mapInArrow(_count_expressions, "before long, word long, texts long")
+        counts = _by_class(stored(counted.groupBy("before", "word").agg(F.sum("texts").alias("texts"))))
         words, self.pairs = counts.where("before is null"), counts.where("before is not null")
         less = _discounts(words)
         kept = {x: F.greatest(F.col(f"n{x}") - less[x], F.lit(0.0)) for x in _OF}
@@ -141,19 +146,26 @@ class Expressions:
         chance = {x: kept[x] / max(sums[f"n{x}"], 1) + self.backoff[x] * shared[int(x[0])] for x in _OF}
         self.words = stored(words.select("word", *(f"n{x}" for x in _OF), *(chance[x].alias(f"chance{x}") for x in _OF)))
 
-    def ratios(self, discount: float) -> _Ratios:
-        """The class models' ratios with ``discount`` taken off every pair's count."""
-        kept = {x: F.greatest(F.col(f"n{x}") - discount, F.lit(0.0)) for x in _OF}
-        history = self.pairs.groupBy("before").agg(*(F.sum(f"n{x}").alias(f"seen{x}") for x in _OF), *(F.sum(kept[x]).alias(f"taken{x}") for x in _OF))
-        rest = {x: (F.col(f"seen{x}") - F.col(f"taken{x}") + 1) / (F.col(f"seen{x}") + 1) for x in _OF}
-        history = stored(history.select("before", *(f"seen{x}" for x in _OF), *(rest[x].alias(f"rest{x}") for x in _OF)))
+        taken = {f"taken{i}_{x}": F.sum(self._kept(d, x)) for i, d in enumerate(DISCOUNTS) for x in _OF}
+        history = self.pairs.groupBy("before").agg(*(F.sum(f"n{x}").alias(f"seen{x}") for x in _OF), *(v.alias(k) for k, v in taken.items()))
+        self.history = stored(history)
+
+    @staticmethod
+    def _kept(discount: float, x: str) -> Column:
+        return F.greatest(F.col(f"n{x}") - discount, F.lit(0.0))
+
+    def ratios(self, at: int) -> _Ratios:
+        """The class models' ratios with ``DISCOUNTS[at]`` taken off every pair's count."""
+        kept = {x: self._kept(DISCOUNTS[at], x) for x in _OF}
+        rest = {x: (F.col(f"seen{x}") - F.col(f"taken{at}_{x}") + 1) / (F.col(f"seen{x}") + 1) for x in _OF}
+        history = self.history.select("before", *(f"seen{x}" for x in _OF), *(rest[x].alias(f"rest{x}") for x in _OF))
         # A pair of which nothing is left has the probability of its word times the rest, which needs no entry.
         left = self.pairs.where(F.greatest(*kept.values()) > 0).join(history, "before")
         left = left.join(self.words.select("word", *(f"chance{x}" for x in _OF)), "word")
         return _Ratios(
-            _ratios(self.words, "word", lambda x: F.col(f"chance{x}")),
-            _ratios(history, "before", lambda x: F.col(f"rest{x}"), "seen"),
-            _ratios(left, "key", lambda x: kept[x] / (F.col(f"seen{x}") + 1) + F.col(f"rest{x}") * F.col(f"chance{x}")),
+            _ratios(self.words, ["word"], lambda x: F.col(f"chance{x}")),
+            _ratios(history, ["before"], lambda x: F.col(f"rest{x}"), "seen"),
+            _ratios(left, ["before", "word"], lambda x: kept[x] / (F.col(f"seen{x}") + 1) + F.col(f"rest{x}") * F.col(f"chance{x}")),
             [float(np.log(self.backoff[f"{p}1"] / self.backoff[f"{p}0"])) for p in PARTS],
         )
 
@@ -161,7 +173,8 @@ class Expressions:
 def _table(ratios: pa.Table, part: int) -> _Table:
     values = ratios.column(f"r{part}").to_numpy()
     held = ~np.isnan(values)
-    keys, values = ratios.column("key").to_numpy()[held].view(np.uint64), values[held]
+    keys = [ratios.column(c).to_numpy()[held].view(np.uint64) for c in ratios.column_names if c in ("before", "word")]
+    keys, values = _pair(*keys) if len(keys) == 2 else keys[0], values[held]
     order = np.argsort(keys)
     return _Table(keys[order], values[order])
 
@@ -238,6 +251,8 @@ def fit_toxicity(
     text is empty. Without any rows all texts score the same. The probability is calibrated on either
     half of the texts with a model fitted on the other half, which also chooses the mixture's share.
     """
+    if sample_rows >= 1 << GROUP_BITS:
+        raise ValueError(f"sample_rows must be below {1 << GROUP_BITS}")
     chosen = labels.where(F.col("toxic").isNotNull() & F.col(id_column).isNotNull()).select(F.col(id_column).alias("id"), "toxic")
     chosen = stored(chosen.orderBy(F.xxhash64("id"), "id", "toxic").limit(sample_rows))
     texts = docs.select(F.col(id_column).alias("id"), F.coalesce(text_column, F.lit("")).alias("text")).join(chosen, "id")
@@ -248,11 +263,12 @@ def fit_toxicity(
     known = Expressions(texts)
     names = [f"r{i}" for i in range(len(SHARES))]
     best = None
-    for discount in DISCOUNTS:
-        ratios = known.ratios(discount)
+    for at in range(len(DISCOUNTS)):
+        ratios = known.ratios(at)
         halves = docs.sparkSession.sparkContext.broadcast((ClassRatio(ratios, 0), ClassRatio(ratios, 1)))
         held_out = texts.mapInArrow(_compare_held_out(halves), ", ".join(f"{n} double" for n in names) + ", toxic int")
         held_out = held_out.orderBy("toxic", *names).toPandas()
+        halves.destroy()  # before the next discount's tables come
         for name, share in zip(names, SHARES):
             slope, intercept, loss = _logistic(held_out[name].to_numpy(), held_out.toxic.to_numpy(float))
             if best is None or loss < best[0]:
