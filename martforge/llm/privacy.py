@@ -23,12 +23,10 @@ PATTERNS = {
 #: What a text must have for a pattern to be worth running.
 _HINTS = {"email": "@", "ip": ".", "card": None, "phone": "+"}
 _BYTE = r"0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})"
-#: Capitalised words can name or place somebody.
-TERM = r"(?<![\p{L}\p{N}])\p{Lu}\p{L}{2,}(?![\p{L}\p{N}])"
 #: Characters before and after an entity in which terms count as standing beside it. They cross line
 #: breaks and cover a contact block, in which name, address, e-mail and phone have lines of their own.
 NEAR = 240
-#: A word in any spelling.
+#: A word in any spelling; capitalised ones can name or place somebody.
 SPELLING = r"(?<![\p{L}\p{N}])\p{L}{3,}(?![\p{L}\p{N}])"
 #: Texts, and different surroundings, in which a term must meet an entity; and the most bits of uncertainty it may leave.
 LEAST_MEETINGS = 3
@@ -90,6 +88,11 @@ def _entities(docs: DataFrame) -> DataFrame:
     return _located(held.withColumn("gaps", gaps).drop("text", "pattern")).where(_is_valid())
 
 
+def _tells(together: str, texts: str) -> Column:
+    """Whether knowing a word leaves almost no uncertainty about the entity it meets in ``together`` of its texts."""
+    return -F.log2(F.least(F.col(together) / F.col(texts), F.lit(1.0))) <= MOST_BITS
+
+
 def revealing_terms(docs: DataFrame, entities: DataFrame) -> DataFrame:
     """``(id, key, terms)``: the terms of each text that disclose an entity of the corpus.
 
@@ -100,18 +103,22 @@ def revealing_terms(docs: DataFrame, entities: DataFrame) -> DataFrame:
     """
     near = F.concat_ws(" ", "before", "after")
     name = F.when(F.col("kind") == "email", F.lower("match")).otherwise(_digits(F.col("match")))
-    beside = entities.select("id", "key", F.concat_ws(":", "kind", name).alias("entity"), near.alias("near"))
-    beside = beside.withColumn("term", F.explode(F.array_distinct(F.regexp_extract_all("near", F.lit(TERM), F.lit(0)))))
+    beside = entities.select("key", F.concat_ws(":", "kind", name).alias("entity"), near.alias("near"))
+    beside = beside.withColumn("term", F.explode(F.array_distinct(F.regexp_extract_all("near", F.lit(SPELLING), F.lit(0)))))
     # One row for each text, entity and word first, so that a frequent word is counted by many tasks.
-    beside = beside.select("entity", F.lower("term").alias("word"), "key", F.xxhash64("near").alias("near")).distinct()
-    together = beside.groupBy("entity", "word").agg(F.count_distinct("key").alias("together"), F.count_distinct("near").alias("surroundings"))
+    beside = beside.select("entity", F.lower("term").alias("word"), "key", F.xxhash64("near").alias("near"), F.col("term").rlike(r"^\p{Lu}").alias("named"))
+    beside = stored(beside.distinct())
+    together = beside.where("named").groupBy("entity", "word").agg(F.count_distinct("key").alias("together"), F.count_distinct("near").alias("surroundings"))
     often = F.least("together", "surroundings") >= LEAST_MEETINGS
-    together = stored(together.where(often).groupBy("word").agg(F.max("together").alias("together")))
+    together = together.where(often).groupBy("word").agg(F.max("together").alias("together"))
+    # Most words are ruled out by the other entities they stand beside, before any whole text is searched.
+    near_any = beside.select("word", "key").distinct().groupBy("word").agg(F.count(F.lit(1)).alias("texts"))
+    together = stored(together.join(near_any, "word").where(_tells("together", "texts")).select("word", "together"))
     words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(SPELLING), F.lit(0)))
     held = docs.select("id", "key", F.explode(words).alias("word")).join(together, "word")
     held = stored(held.select("id", "key", "word", "together"))
     texts = held.select("word", "key", "together").distinct().groupBy("word").agg(F.count(F.lit(1)).alias("texts"), F.max("together").alias("together"))
-    telling = texts.where(-F.log2(F.least(F.col("together") / F.col("texts"), F.lit(1.0))) <= MOST_BITS).select("word")
+    telling = texts.where(_tells("together", "texts")).select("word")
     return held.join(telling, "word").groupBy("id", "key").agg(F.sort_array(F.collect_set("word")).alias("terms"))
 
 
