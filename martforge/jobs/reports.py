@@ -1,16 +1,19 @@
 """Report jobs: reconciliations, rolling and monthly figures, quality and approximate reports.
 
 Each takes ``(spark, source_dir)`` and returns a DataFrame built from the stages; reports
-are read-only views of the load and write nothing.
+are read-only views of the load; only the list of losses is written, as a quarantine table.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from martforge.jobs.common import stages
+from martforge.jobs.common import publish, stages
+from martforge.operators.integrity import union_all
 from martforge.plans import approx as A
+from martforge.plans import losses as L
 from martforge.plans import reports as R
+from martforge.plans.baskets import bought_together as skus_in_same_orders
 from martforge.plans.receivables import daily_receivables as receivables_by_day
 from martforge.plans.standards import standardize_customers as with_standard_values
 
@@ -164,3 +167,25 @@ def daily_receivables(spark: SparkSession, source_dir: str) -> DataFrame:
 def standardize_customers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Customers with standard names, emails, countries and dates, and what couldn't be read."""
     return with_standard_values(stages(spark, source_dir).conform_customers)
+
+
+def mart_anomaly_flags(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How much of each day's USD revenue rests on assumed or repaired rates, or on repeated fact rows."""
+    st = stages(spark, source_dir)
+    return R.mart_anomaly_flags(st.orders_enriched_fact, st.fx_rates_daily, st.fx_best_quote_per_day, st.fx_spike_quarantine)
+
+
+def bought_together(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten SKUs most often bought in the same order as each SKU."""
+    return skus_in_same_orders(stages(spark, source_dir).conform_orders)
+
+
+def load_losses(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Delivered rows that a load drops or loads with a value missing, and why."""
+    st = stages(spark, source_dir)
+    losses = [
+        L.customer_losses(st.sources["customer_master"]),
+        L.order_losses(st.sources["order_feed"], st.conform_customers, st.fx_rates_daily),
+        L.payment_losses(st.sources["payment_sheet"], st.conform_orders),
+    ]
+    return publish(spark, source_dir, "quarantine", {"load_losses": union_all(losses)})["load_losses"]

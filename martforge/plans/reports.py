@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 from martforge.functions.dates import month_key
 from martforge.functions.money import convert_currency, unpaid_amount, zero_if_null
 from martforge.operators.ordered import running_max_before
-from martforge.plans.warehouse import HIGH_RISK_CUTOFF, with_exposure
+from martforge.plans.warehouse import BASE_CURRENCY, HIGH_RISK_CUTOFF, with_exposure
 from martforge.schemas import MONEY, TOTAL
 
 
-def _sum0(col: str) -> F.Column:
+def _sum0(col: F.Column | str) -> F.Column:
     return F.coalesce(F.sum(col), F.lit(0)).cast(TOTAL)
 
 
@@ -37,6 +37,39 @@ def mart_reconciliation(mart: DataFrame, fact: DataFrame) -> DataFrame:
     )
 
 
+def mart_anomaly_flags(fact: DataFrame, rates: DataFrame, best: DataFrame, spikes: DataFrame) -> DataFrame:
+    """Per order day, the fact rows and USD revenue that rest on no rate, on a repaired one, or on repeated rows.
+
+    Rows are added up by day and currency before they meet the rates. A repaired rate is one in the
+    grid that wasn't delivered for its day, or was delivered as a spike.
+    """
+    order = ["report_date", "currency", "order_id", "amount_usd"]
+    orders = fact.withColumn("report_date", F.to_date("order_date")).groupBy(order).agg(F.count(F.lit(1)).cast("int").alias("n"))
+    sums = orders.groupBy("report_date", "currency").agg(
+        F.sum("n").alias("rows"),
+        F.sum(F.col("n") - 1).alias("repeats"),
+        _sum0(F.col("amount_usd") * F.col("n")).alias("usd"),
+        _sum0(F.col("amount_usd") * (F.col("n") - 1)).alias("repeated"),
+    )
+    day_and_currency = [F.col("rate_date").alias("report_date"), F.col("quote_currency").alias("currency")]
+    rated = lambda df: df.where((F.col("base_currency") == BASE_CURRENCY) & F.col("fx_rate").isNotNull()).select(*day_and_currency)
+    delivered = rated(best).join(rated(spikes), ["report_date", "currency"], "left_anti").withColumn("delivered", F.lit(True))
+    known = rated(rates).withColumn("rated", F.lit(True)).join(delivered, ["report_date", "currency"], "left")
+    sums = sums.join(known, ["report_date", "currency"], "left")
+    assumed = F.col("rated").isNull() & ~F.col("currency").eqNullSafe(F.lit(BASE_CURRENCY))
+    repaired = F.col("rated") & F.col("delivered").isNull()
+    total = lambda test, col: F.coalesce(F.sum(F.when(test, F.col(col))), F.lit(0))
+    return sums.groupBy("report_date").agg(
+        F.sum("rows").alias("fact_rows"),
+        total(assumed, "rows").alias("assumed_rows"),
+        total(assumed, "usd").cast(TOTAL).alias("assumed_usd"),
+        total(repaired, "rows").alias("repaired_rows"),
+        total(repaired, "usd").cast(TOTAL).alias("repaired_usd"),
+        F.sum("repeats").alias("repeated_rows"),
+        F.sum("repeated").cast(TOTAL).alias("repeated_usd"),
+    )
+
+
 def revenue_7day_rolling(mart: DataFrame) -> DataFrame:
     """Trailing seven-calendar-day sums per mart day (days absent from the mart add nothing).
 
