@@ -24,6 +24,8 @@ from martforge.llm.words import mix, shingles, words_of
 SKETCH = 512
 #: Most sets of a bucket that one task compares with as many others.
 BLOCK = 2048
+#: Sets of a block that are compared with the other block at once.
+STRIP = 256
 
 
 def _sets(column: pa.Array, size: int) -> Iterator[tuple[slice, np.ndarray, np.ndarray, np.ndarray]]:
@@ -92,6 +94,20 @@ def _apart_by(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return np.abs(a.astype(np.int16) - b.astype(np.int16)).sum(-1, dtype=np.int64)
 
 
+def _all_apart(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """``_apart_by`` for every row of ``a`` with every row of ``b``.
+
+    What two count vectors share is added up level by level: at each one, a matrix product counts the
+    cells that reach it in both.
+    """
+    shared = np.zeros((len(a), len(b)), np.float32)
+    for level in range(1, int(min(a.max(initial=0), b.max(initial=0))) + 1):
+        in_a, in_b = a >= level, b >= level
+        cells = np.flatnonzero(in_a.any(0) & in_b.any(0))
+        shared += in_a[:, cells].astype(np.float32) @ in_b[:, cells].astype(np.float32).T
+    return a.sum(1, dtype=np.int64)[:, None] + b.sum(1, dtype=np.int64) - 2 * shared.astype(np.int64)
+
+
 def _may_link(apart: np.ndarray, size_a: np.ndarray, size_b: np.ndarray, percent: int) -> np.ndarray:
     """False where ``apart`` proves that two sets are less similar than ``percent``."""
     return apart * (100 + percent) <= (100 - percent) * (size_a + size_b)
@@ -118,24 +134,25 @@ def _block_pairs(percent: int, closest: bool) -> Callable:
     With ``closest`` only the most promising pair of any two components is returned.
     """
 
-    def run(_: tuple, table: pa.Table) -> pa.Table:
+    def run(group: tuple, table: pa.Table) -> pa.Table:
         key, root, n, side = (table.column(c).to_numpy() for c in ("set", "root", "n_shingles", "side"))
         sketch = _vectors(table.column("sketch"))
         one, two = np.flatnonzero(side <= 0), np.flatnonzero(side >= 0)
-        found = [np.zeros((0, 3), np.int64)]
-        for i in one:
-            j = two[(root[two] != root[i]) & ((side[two] > 0) | (key[two] > key[i]))]
-            apart = _apart_by(sketch[j], sketch[i])
-            near = _may_link(apart, n[j], n[i], percent)
-            found.append(np.stack([np.full(near.sum(), i), j[near], apart[near]], 1))
-        a, b, apart = np.concatenate(found).T
+        found = [np.zeros((3, 0), np.int64)]
+        for at in range(0, len(one), STRIP):
+            i = one[at : at + STRIP, None]
+            apart = _all_apart(sketch[i[:, 0]], sketch[two])
+            near = _may_link(apart, n[i], n[two], percent) & (root[i] != root[two]) & ((side[two] > 0) | (key[two] > key[i]))
+            row, column = np.nonzero(near)
+            found.append(np.stack([i[row, 0], two[column], apart[row, column]]))
+        a, b, apart = np.concatenate(found, 1)
         if closest:
             low, high = np.minimum(root[a], root[b]), np.maximum(root[a], root[b])
             order = np.lexsort((apart, high, low))
             new = np.ones(len(order), bool)
             new[1:] = (np.diff(low[order]) != 0) | (np.diff(high[order]) != 0)
             a, b = a[order[new]], b[order[new]]
-        return pa.table({"a": key[a], "b": key[b]})
+        return pa.table({"bucket": np.full(len(a), group[0].as_py()), "a": key[a], "b": key[b]})
 
     return run
 
@@ -158,7 +175,7 @@ def _links(pairs: DataFrame, sets: DataFrame, docs: DataFrame, size: int, percen
 
 
 def _apart(buckets: DataFrame, sets: DataFrame, roots: DataFrame, percent: int, closest: bool) -> DataFrame:
-    """Pairs within a bucket that are not tied together yet and may be linked."""
+    """Pairs within a bucket that are not tied together yet and may be linked, with the bucket."""
     placed = buckets.join(roots.withColumnRenamed("node", "set"), "set", "left").withColumn("root", F.coalesce("root", "set"))
     mixed = placed.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.count(F.lit(1)).alias("n"))
     mixed = mixed.where("low <> high and n > 2").select("bucket", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks"))
@@ -170,7 +187,7 @@ def _apart(buckets: DataFrame, sets: DataFrame, roots: DataFrame, percent: int,
         F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"),
         F.signum(F.col("own") - F.col("other")).cast("int").alias("side"),
     )
-    return member.groupBy("bucket", "i", "j").applyInArrow(_block_pairs(percent, closest), _PAIR)
+    return member.groupBy("bucket", "i", "j").applyInArrow(_block_pairs(percent, closest), f"bucket long, {_PAIR}")
 
 
 def _buckets(signed: DataFrame) -> DataFrame:
@@ -204,10 +221,13 @@ def similar_documents(
         named = sets.select(F.col("set").alias(side), F.col("n_shingles").alias(f"n_{side}"), F.col("sketch").alias(f"sketch_{side}"))
         hubs = hubs.join(named, side)
     links = stored(_links(hubs.mapInArrow(_close_pairs(percent), _PAIR), sets, docs, words, percent))
-    # Joining the nearest components first leaves few pairs for the last, complete comparison.
+    # Joining the nearest components first leaves few pairs for the last, complete comparison. Buckets
+    # where nothing may be linked the first time have nothing to link later, when more is tied together.
     for closest in (True, False):
         roots = components(links)
-        links = links.union(stored(_links(_apart(buckets, sets, roots, percent, closest), sets, docs, words, percent)))
+        pairs = stored(_apart(buckets, sets, roots, percent, closest))
+        buckets = buckets.join(pairs.select("bucket").distinct(), "bucket", "left_semi")
+        links = links.union(stored(_links(pairs, sets, docs, words, percent)))
     roots = components(links)
 
     placed = described.join(roots.withColumnRenamed("node", "set"), "set", "left").withColumn("root", F.coalesce("root", "set"))
