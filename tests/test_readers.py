@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 
 from martforge.schemas import ORDER_FEED
 from martforge.sources.files import read_json
-from martforge.sources.workbooks import first_sheet_rows, read_workbooks
+from martforge.sources.workbooks import each_row, first_sheet_rows, read_workbooks
 from martforge.sources.workspace import shared_folder
 
 TEXT4 = T.StructType(
@@ -84,3 +84,10 @@ def test_json_arrays_and_lines_in_one_folder(spark):
     assert [r.order_id for r in got] == ["O1", "O2", "O3", "O4"]
     assert got[0].amount == 1.5 and got[0]["items"][0]["qty"] == 2
     assert got[1].status is None and got[2].currency == " usd" and got[3]["items"] == []
+
+
+def test_rows_are_passed_on_before_the_sheet_ends():
+    row = '<row r="1"><c r="A1" t="inlineStr"><is><t>O1</t></is></c></row>'
+    # The damaged end of the sheet is made up for the test.
+    rows = each_row(_workbook(row * 20_000 + "<row", []))
+    assert next(rows) == ["O1"]
