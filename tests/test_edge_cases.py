@@ -6,6 +6,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from martforge.plans.pipeline import count_table
 from martforge.functions.dates import PAYMENT_DATE_LAYOUTS, parse_mixed_date
 from martforge.functions.money import convert_currency, high_risk_amount, parse_amount, unpaid_amount
 from martforge.plans import cleaning as C
@@ -291,3 +292,10 @@ def test_small_distinct_counts_are_exact(spark):
     orders = spark.range(99 * 3000).select(day.cast("timestamp_ntz").alias("order_date"), F.concat(F.lit("C"), "id").alias("customer_id"))
     days = daily_distinct_customers(orders).where("grain = 'day'")
     assert [tuple(r) for r in days.select("customers").distinct().collect()] == [(99,)] and days.count() == 3000
+
+
+def test_count_table_needs_no_python(spark):
+    table = count_table(spark, [("raw", "raw_orders", 3), ("cleaned", "cleaned_orders", 2**40)])
+    assert [tuple(r) for r in table.collect()] == [("raw", "raw_orders", 3), ("cleaned", "cleaned_orders", 2**40)]
+    assert count_table(spark, []).count() == 0
+    assert "ExistingRDD" not in table._jdf.queryExecution().toString()
