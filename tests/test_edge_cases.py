@@ -6,6 +6,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from martforge.operators.integrity import missing_refs
 from martforge.plans.pipeline import count_table
 from martforge.functions.dates import PAYMENT_DATE_LAYOUTS, parse_mixed_date
 from martforge.functions.money import convert_currency, high_risk_amount, parse_amount, unpaid_amount
@@ -294,6 +295,16 @@ def test_small_distinct_counts_are_exact(spark):
     assert [tuple(r) for r in days.select("customers").distinct().collect()] == [(99,)] and days.count() == 3000
 
 
+def test_rejected_orders_from_unknown_customers(spark):
+    rows = [("O1", "C9", "2020-01-01", 1.0, "USD", 1), ("O1", "C1", "2020-01-01", 1.0, "USD", 2), ("O2", "C1", "2020-01-01", 5.0, "USD", 3),
+            ("O2", "C9", "2020-01-01", 5.0, "USD", 4), ("O3", "C8", "2020-01-01", 5.0, "USD", 5)]
+    clean = C.cleaned_orders(orders(spark, rows))
+    customers = spark.createDataFrame([("C1",), (None,)], "customer_id string")
+    unknown = missing_refs(clean, customers, "customer_id")
+    assert sorted(r.customer_id for r in unknown.collect()) == ["C8", "C9"]
+    assert sorted(r._seq for r in K.rejected_orders(clean, unknown, lambda df: df).collect()) == [1, 5]
+
+
 def test_count_table_needs_no_python(spark):
     table = count_table(spark, [("raw", "raw_orders", 3), ("cleaned", "cleaned_orders", 2**40)])
     assert [tuple(r) for r in table.collect()] == [("raw", "raw_orders", 3), ("cleaned", "cleaned_orders", 2**40)]
