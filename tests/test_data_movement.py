@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from martforge.operators.integrity import missing_refs
+from martforge.operators.integrity import missing_parents, missing_refs
 
 
 def _plan(df) -> str:
@@ -15,3 +15,11 @@ def test_keys_are_checked_without_a_copy_of_the_parent_in_every_task(spark):
     missing = missing_refs(child, parent, "order_id")
     assert [tuple(row) for row in missing.collect()] == [("7",)]
     assert "Broadcast" not in _plan(missing)
+
+
+def test_missing_parents_are_counted_without_a_copy_of_the_parent_in_every_task(spark):
+    parent = spark.range(5).select(F.col("id").cast("string").alias("order_id"))
+    child = spark.createDataFrame([("1",), ("7",), ("7",), (None,)], "order_id string")
+    found = missing_parents(child, "payments", "order_id", parent, "order_id")
+    assert [tuple(row) for row in found.collect()] == [("payments", "missing_parent", "7", 2)]
+    assert "Broadcast" not in _plan(found)
