@@ -22,7 +22,7 @@ from martforge.plans.stages import Stages
 from martforge.schemas import RAW_NAMES, SOURCES
 from martforge.sources.store import partition_folders, read_folders
 from martforge.sources.tables import from_raw_text, to_raw_text
-from martforge.sources.workspace import ensure_checkpoint_dir
+from martforge.sources.workspace import ensure_checkpoint_dir, settled, settled_keys
 
 TOTALS, MART, DIMENSION = "curated_payments_aggregated", "mart_daily_metrics", "dim_customers"
 _PROFILE = ["customer_id", "segment", "kyc_status", "risk_score", "effective_from", "effective_to"]
@@ -31,7 +31,7 @@ _RATE = ["rate_date", "quote_currency", "fx_rate"]
 
 def _among(rows: DataFrame, few: DataFrame, key: str) -> DataFrame:
     """``rows`` whose key is in ``few``; the small table is the one that gets moved."""
-    return rows.join(few.select(key).distinct(), key, "left_semi")
+    return rows.join(settled_keys(few.select(key)), key, "left_semi")
 
 
 def _without(few: DataFrame, many: DataFrame, key: str) -> DataFrame:
@@ -104,16 +104,16 @@ class WarehouseUpdate:
         orders, all_orders = self.old["conformed/orders"], self.now("cleaned/cleaned_orders")
         arrived = customers.join(self.old["conformed/customers"], "customer_id", "left_anti")
         ids = new_orders.select("order_id").union(_among(all_orders, arrived, "customer_id").select("order_id"))
-        firsts = _without(K.first_orders(_among(all_orders, ids, "order_id")), orders, "order_id").checkpoint()
+        firsts = settled(_without(settled(K.first_orders(_among(all_orders, ids, "order_id"))), orders, "order_id"))
         entering = firsts.join(_among(customers, firsts, "customer_id"), "customer_id", "left_semi").select(*C.ORDER_COLUMNS)
         store = self.run.store("conformed")
         staged = store.stage({"orders": entering})
         entering = store.read_staged("orders", staged["orders"])
 
         stored_orders = _among(orders.select("order_id"), new_payments, "order_id")
-        lines = _among(self.now("cleaned/cleaned_payments"), entering, "order_id").unionByName(
+        lines = settled(_among(self.now("cleaned/cleaned_payments"), entering, "order_id").unionByName(
             new_payments.join(stored_orders, "order_id", "left_semi")
-        ).checkpoint()
+        ))
         # Stored payments keep their ids; new ones are numbered after them.
         last = self.old["conformed/payments"].agg(F.coalesce(F.max("payment_id"), F.lit(0))).first()[0]
         numbered = K.numbered_payments(K.typed_payments(lines), lines).withColumn("payment_id", F.col("payment_id") + last)
@@ -130,33 +130,33 @@ class WarehouseUpdate:
     def touched_orders(self, entering: DataFrame) -> DataFrame:
         """Orders whose fact rows may change: entering ones, and those with another profile or rate."""
         profiles = difference(self.old["conformed/customer_profile"], self.now("conformed/customer_profile"), _PROFILE)
-        profiles = profiles.select("customer_id", F.lit(True).alias("__profile")).distinct()
+        profiles = settled_keys(profiles.select("customer_id", F.lit(True).alias("__profile")))
         usd = lambda rates: rates.where(F.col("base_currency") == W.BASE_CURRENCY)
         rates = difference(usd(self.old["conformed/fx_rates_daily"]), usd(self.now("conformed/fx_rates_daily")), _RATE)
-        rates = rates.select("rate_date", "quote_currency", F.lit(True).alias("__rate")).distinct()
+        rates = settled_keys(rates.select("rate_date", "quote_currency", F.lit(True).alias("__rate")))
         columns = W.FACT_COLUMNS[:6]
         same_rate = (F.to_date("order_date") == F.col("rate_date")) & (F.col("currency") == F.col("quote_currency"))
         stored = self.old["conformed/orders"].select(*columns).join(profiles, "customer_id", "left").join(rates, same_rate, "left")
-        return stored.where("__profile or __rate").select(*columns).unionByName(entering.select(*columns)).checkpoint()
+        return settled(stored.where("__profile or __rate").select(*columns).unionByName(entering.select(*columns)))
 
     def build(self, entering: DataFrame, payments: DataFrame) -> None:
         """The four warehouse tables, with everything that stays the same copied or left where it is."""
         store, old_fact = self.run.store("warehouse"), self.old[f"warehouse/{FACT_TABLE}"]
         touched = self.touched_orders(entering)
         profiles, rates = self.now("conformed/customer_profile"), self.now("conformed/fx_rates_daily")
-        fact_rows = W.enriched_orders(touched, profiles, rates).checkpoint()
-        changed = difference(_among(old_fact, touched, "order_id"), fact_rows, W.FACT_COLUMNS).checkpoint()
+        fact_rows, ids = settled(W.enriched_orders(touched, profiles, rates)), settled_keys(touched.select("order_id"))
+        changed = settled(difference(old_fact.join(ids, "order_id", "left_semi"), fact_rows, W.FACT_COLUMNS))
         months = [row.order_month for row in changed.select("order_month").distinct().collect()]
         if months:
             in_months = F.col("order_month").isin(months)
-            kept = old_fact.where(in_months).join(touched.select("order_id"), "order_id", "left_anti")
-            fact = kept.unionByName(fact_rows.where(in_months)).select(*W.FACT_COLUMNS)
-            staged = store.stage({FACT_TABLE: W.for_month_folders(fact)}, {FACT_TABLE: ["order_month"]})
+            kept = old_fact.where(in_months).join(ids, "order_id", "left_anti").select(*W.FACT_COLUMNS)
+            fact = W.for_month_folders(kept.unionByName(fact_rows.where(in_months)))
+            staged = store.stage({FACT_TABLE: fact}, {FACT_TABLE: ["order_month"]})
             names = {f"order_month={month}" for month in months}
             untouched = [f for f in partition_folders(self.spark, self.run.tables[f"warehouse/{FACT_TABLE}"]) if f.rpartition("/")[2] not in names]
             self.run.tables[f"warehouse/{FACT_TABLE}"] = untouched + partition_folders(self.spark, staged[FACT_TABLE])
 
-        paid = W.payment_totals(payments).checkpoint()
+        paid = settled(W.payment_totals(payments))
         old_totals = self.old[f"warehouse/{TOTALS}"]
         merged = _among(old_totals, paid, "order_id").unionByName(paid).groupBy("order_id").agg(
             F.sum("total_paid_amount").cast("decimal(28,2)").alias("total_paid_amount"),
@@ -164,12 +164,12 @@ class WarehouseUpdate:
             F.sum("payment_count").alias("payment_count"),
         )
         self.write("warehouse", {
-            TOTALS: old_totals.join(paid.select("order_id"), "order_id", "left_anti").unionByName(merged),
+            TOTALS: old_totals.join(settled_keys(paid.select("order_id")), "order_id", "left_anti").unionByName(merged),
             DIMENSION: W.customer_dimension(self.now("conformed/customers"), profiles),
         })
 
         days = changed.select("order_date").union(_among(self.now("conformed/orders"), paid, "order_id").select("order_date"))
-        days = days.select(F.to_date("order_date").alias("report_date")).distinct().checkpoint()
+        days = settled_keys(days.select(F.to_date("order_date").alias("report_date")))
         months = [row.month for row in days.select(F.date_format("report_date", "yyyy_MM").alias("month")).distinct().collect()]
         rows = self.now(f"warehouse/{FACT_TABLE}").where(F.col("order_month").isin(months) if months else F.lit(False))
         rows = rows.join(days, F.to_date("order_date") == F.col("report_date"), "left_semi")

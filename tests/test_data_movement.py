@@ -3,6 +3,7 @@
 from pyspark.sql import functions as F
 
 from martforge.operators.integrity import missing_parents, missing_refs
+from martforge.plans import update as U
 
 
 def _plan(df) -> str:
@@ -23,3 +24,10 @@ def test_missing_parents_are_counted_without_a_copy_of_the_parent_in_every_task(
     found = missing_parents(child, "payments", "order_id", parent, "order_id")
     assert [tuple(row) for row in found.collect()] == [("payments", "missing_parent", "7", 2)]
     assert "Broadcast" not in _plan(found)
+
+
+def test_rows_are_looked_up_by_few_keys_without_moving_the_rows(spark):
+    rows = spark.range(10**7)
+    found = U._among(rows, rows.where("id % 4000000 = 0"), "id")
+    assert sorted(row.id for row in found.collect()) == [0, 4000000, 8000000]
+    assert "hashpartitioning" not in _plan(found)
