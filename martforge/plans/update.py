@@ -39,6 +39,11 @@ def _without(few: DataFrame, many: DataFrame, key: str) -> DataFrame:
     return few.join(_among(many.select(key), few, key), key, "left_anti")
 
 
+def with_new_rows(kept: DataFrame, new: DataFrame) -> DataFrame:
+    """Fact rows for month folders. Stored ones lie together by month already; only ``new`` ones are moved."""
+    return kept.unionByName(W.for_month_folders(new))
+
+
 class WarehouseUpdate:
     """One delivery on its way into the newest published run of a workspace."""
 
@@ -150,7 +155,7 @@ class WarehouseUpdate:
         if months:
             in_months = F.col("order_month").isin(months)
             kept = old_fact.where(in_months).join(ids, "order_id", "left_anti").select(*W.FACT_COLUMNS)
-            fact = W.for_month_folders(kept.unionByName(fact_rows.where(in_months)))
+            fact = with_new_rows(kept, fact_rows.where(in_months))
             staged = store.stage({FACT_TABLE: fact}, {FACT_TABLE: ["order_month"]})
             names = {f"order_month={month}" for month in months}
             untouched = [f for f in partition_folders(self.spark, self.run.tables[f"warehouse/{FACT_TABLE}"]) if f.rpartition("/")[2] not in names]

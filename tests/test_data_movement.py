@@ -1,5 +1,7 @@
 """Large tables stay where they are, and no task has to hold one of them whole."""
 
+from datetime import datetime
+
 from pyspark.sql import functions as F
 
 from martforge.operators.integrity import missing_parents, missing_refs
@@ -31,3 +33,9 @@ def test_rows_are_looked_up_by_few_keys_without_moving_the_rows(spark):
     found = U._among(rows, rows.where("id % 4000000 = 0"), "id")
     assert sorted(row.id for row in found.collect()) == [0, 4000000, 8000000]
     assert "hashpartitioning" not in _plan(found)
+
+
+def test_only_new_fact_rows_are_moved_to_their_months(spark):
+    fact = spark.createDataFrame([("a", datetime(2024, 1, 5), "2024_01")], "order_id string, order_date timestamp_ntz, order_month string")
+    root = _plan(U.with_new_rows(fact, fact.withColumn("order_id", F.lit("b")))).splitlines()[1]
+    assert root.strip().removeprefix("+- ").startswith("Union")
