@@ -5,6 +5,7 @@ from datetime import datetime
 from pyspark.sql import functions as F
 
 from martforge.operators.integrity import missing_parents, missing_refs
+from martforge.plans import conforming as K
 from martforge.plans import update as U
 
 
@@ -28,6 +29,15 @@ def test_missing_parents_are_counted_without_a_copy_of_the_parent_in_every_task(
     assert "Broadcast" not in _plan(found)
 
 
+def test_first_orders_are_found_without_moving_the_orders(spark):
+    once = spark.createDataFrame([("a", "x", 3), ("a", "y", 1), ("b", "z", 2), ("a", "w", 4)], "order_id string, customer_id string, _seq long")
+    firsts = K.first_stored_orders(once)
+    assert sorted(row.customer_id for row in firsts.collect()) == ["y", "z"]
+    assert "hashpartitioning" not in _plan(firsts)
+    copied = K.first_stored_orders(once.union(once))
+    assert sorted(row.customer_id for row in copied.collect()) == ["y", "z"]
+
+
 def test_rows_are_looked_up_by_few_keys_without_moving_the_rows(spark):
     rows = spark.range(10**7)
     found = U._among(rows, rows.where("id % 4000000 = 0"), "id")
