@@ -1,5 +1,6 @@
 """Large tables stay where they are, and no task has to hold one of them whole."""
 
+import uuid
 from datetime import datetime
 
 from pyspark.sql import functions as F
@@ -7,6 +8,8 @@ from pyspark.sql import functions as F
 from martforge.operators.integrity import missing_parents, missing_refs
 from martforge.plans import conforming as K
 from martforge.plans import update as U
+from martforge.sources.files import read_csv, write_csv
+from martforge.sources.workspace import shared_folder
 
 
 def _plan(df) -> str:
@@ -49,3 +52,16 @@ def test_only_new_fact_rows_are_moved_to_their_months(spark):
     fact = spark.createDataFrame([("a", datetime(2024, 1, 5), "2024_01")], "order_id string, order_date timestamp_ntz, order_month string")
     root = _plan(U.with_new_rows(fact, fact.withColumn("order_id", F.lit("b")))).splitlines()[1]
     assert root.strip().removeprefix("+- ").startswith("Union")
+
+
+def test_rows_of_files_are_numbered_without_moving_them(spark):
+    folder = f"{shared_folder(spark)}/numbered-{uuid.uuid4().hex}"
+    write_csv(spark.range(6).select(F.col("id").cast("string").alias("a")).repartition(3), folder)
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        rows = read_csv(spark, folder, spark.createDataFrame([], "a string, _seq long").schema)
+        assert rows.select("_seq").distinct().count() == 6
+        assert "SortMergeJoin" not in _plan(rows)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
