@@ -161,6 +161,7 @@ def payment_overpay_report(spark: SparkSession, source_dir: str) -> DataFrame:
 def daily_receivables(spark: SparkSession, source_dir: str) -> DataFrame:
     """Open orders and what they owe in USD at the end of every day."""
     st = stages(spark, source_dir)
+    st.store_orders()
     return receivables_by_day(st.orders_in_usd, st.payment_lines)
 
 

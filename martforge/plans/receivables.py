@@ -18,12 +18,16 @@ def daily_receivables(orders: DataFrame, payments: DataFrame) -> DataFrame:
     payments and not with days.
     """
     owed = orders.where("amount > 0").select("order_id", F.to_date("order_date").alias("order_day"), "amount", "fx_rate")
+    paid = payments.groupBy("order_id", "payment_date").agg(F.sum("paid_amount").alias("paid"))
+    # Each order's payments, one for a day at most, stay beside it; a null among them opens the order.
+    paid = paid.groupBy("order_id").agg(F.collect_list(F.struct("payment_date", "paid")).alias("payments"))
+    opening = F.array(F.struct(F.lit(None).cast("date").alias("payment_date"), F.lit(0).cast("decimal(28,2)").alias("paid")))
+    every = F.concat(opening, F.coalesce("payments", F.array().cast(paid.schema["payments"].dataType)))
+    events = owed.join(paid, "order_id", "left").select(*owed.columns, F.inline(every))
     # A payment without a date, or before its order, counts from the order's day.
-    paid = payments.groupBy("order_id", "payment_date").agg(F.sum("paid_amount").alias("paid")).join(owed, "order_id")
-    paid = paid.withColumn("report_date", F.greatest(F.coalesce("payment_date", "order_day"), "order_day"))
-    opened = owed.select(*owed.columns, F.col("order_day").alias("report_date"), F.lit(0).cast("decimal(28,2)").alias("paid"))
-    events = opened.unionByName(paid.select(*opened.columns)).groupBy("order_id", "report_date", "amount", "fx_rate").agg(F.sum("paid").alias("paid"))
+    events = events.withColumn("report_date", F.greatest(F.coalesce("payment_date", "order_day"), "order_day"))
 
+    # Rows of one day see the same sum, so that only the first of them changes anything.
     by_day = Window.partitionBy("order_id").orderBy("report_date")
     rest = F.col("amount") - zero_if_null(F.sum("paid").over(by_day))
     events = events.withColumn("debt", F.when(rest > 0, rest).otherwise(F.lit(0)))
