@@ -21,6 +21,7 @@ def write_fact_months(fact: DataFrame, path: str) -> None:
         for_month_folders(fact)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
+        .option("compression", "zstd")
         .partitionBy("order_month")
         .parquet(path)
     )
