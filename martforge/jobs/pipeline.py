@@ -62,7 +62,10 @@ def stage_audit_counts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def rerun_after_stop(spark: SparkSession, source_dir: str, stop_after: str = "conformed") -> DataFrame:
-    """A run stopped after ``stop_after``, then run again: the result of one clean run."""
+    """A run stopped after ``stop_after``, then run again: the result of one clean run.
+
+    The second run checks that its sources are those of the first, and goes on after the last complete layer.
+    """
     root = workspace(spark, source_dir, DAILY_SPACE)
     try:
         run_daily_load(spark, source_tables(spark, source_dir), root, stop_after=stop_after)
